@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podlens.jobs import AS_OF
 from podlens.plans import warehouse as wh
+from podlens.session import run_dir
 from podlens.sources.tables import Sources
 
 
@@ -40,3 +41,54 @@ def fct_listening_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def podcast_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir)["podcast_performance"]
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """Build the whole warehouse and return per-podcast performance.
+
+    Staged models are published as temporary views (silver).  Dimensions,
+    the fact and the mart are written as Parquet tables (gold) below
+    ``out_dir`` (default: a fresh folder in the session's work folder); each
+    later model reads the written tables, which cuts the lineage between
+    stages.  The 46 data tests run on the written tables and their counts are
+    stored next to them; failures never stop the build.
+    """
+    from podlens.plans import catalog as ca
+    from podlens.plans import warehouse as wh
+    from pyspark.sql import functions as F
+
+    root = out_dir or run_dir(spark, "warehouse")
+    src = Sources(spark, source_dir)
+    raw = {"rss_feeds": src.rss_feeds, "rss_episodes": src.rss_episodes,
+           "listening_events": src.listening_events}
+    staged = {"stage_podcasts": wh.stage_podcasts(raw["rss_feeds"]),
+              "stage_episodes": wh.stage_episodes(raw["rss_episodes"]),
+              "stage_events": wh.stage_events(raw["listening_events"])}
+    for name, df in staged.items():
+        df.createOrReplaceTempView(name)
+
+    def publish(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        path = f"{root}/gold/{name}"
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        out = spark.read.parquet(path)
+        return out.drop(partition_by) if partition_by else out
+
+    dim_podcast = publish(wh.dim_podcast_current(staged["stage_podcasts"], as_of), "dim_podcast")
+    dim_eps = publish(wh.dim_episodes(staged["stage_episodes"], dim_podcast), "dim_episodes")
+    fact_rows = wh.fct_listening_events(staged["stage_events"], dim_eps)
+    fact = publish(fact_rows.withColumn("event_date", F.to_date("event_timestamp"))
+                   .repartition("event_date"), "fct_listening_events", "event_date")
+    perf = publish(wh.podcast_performance(dim_podcast, dim_eps, fact), "podcast_performance")
+    written = dict(staged, dim_podcast=dim_podcast, dim_episodes=dim_eps,
+                   fct_listening_events=fact, podcast_performance=perf)
+    publish(ca.warehouse_data_tests(raw, written), "warehouse_data_tests")
+    return perf.select(*wh.podcast_performance(dim_podcast, dim_eps, fact).columns)
+
+
+def warehouse_test_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The data-test counts stored by the last build in ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/gold/warehouse_data_tests")

@@ -63,6 +63,17 @@ def round_half_up(c: str | Column, places: int) -> Column:
     return F.round(col.cast("double"), places)
 
 
+def exact_avg(c: str | Column, places: int) -> Column:
+    """Mean rounded half away from zero, summed exactly in decimal.
+
+    Each double enters through its shortest decimal form, so a mean that lies
+    exactly on a rounding boundary rounds the same way however the rows were
+    partitioned (a floating-point sum depends on the order of addition).
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.round(F.avg(col.cast("decimal(38,18)")), places).cast("double")
+
+
 def breakdown(df: DataFrame, dims: Sequence[str], aggs: Sequence[Column],
               dim_name: str = "dimension", value_name: str = "value") -> DataFrame:
     """The same aggregates grouped separately by each of several columns.

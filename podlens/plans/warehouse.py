@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from podlens.functions.scores import engagement_score, platform_weight_decimal
 from podlens.functions.text import extract_or_null, surrogate_key, trim_ws
-from podlens.operators.core import latest_per_key, round_half_up
+from podlens.operators.core import exact_avg, latest_per_key
 
 # Rows ingested before this instant are ignored by the staging models.
 DEFAULT_START = "2020-01-01 00:00:00"
@@ -225,27 +225,27 @@ def podcast_performance(podcasts: DataFrame, episodes: DataFrame, fact: DataFram
     """
     ep_stats = episodes.groupBy("podcast_id").agg(
         F.count(F.lit(1)).alias("total_episodes"),
-        F.avg("duration_minutes").alias("avg_episode_minutes"))
+        exact_avg("duration_minutes", 1).alias("avg_episode_minutes"))
     ev_stats = fact.where(F.col("podcast_id").isNotNull()).groupBy("podcast_id").agg(
         F.count(F.lit(1)).alias("total_listening_events"),
         F.count_distinct("user_id").alias("unique_listeners"),
         F.count_distinct("session_id").alias("total_sessions"),
         F.count_if(F.col("event_type") == "complete").alias("completions"),
-        F.avg("completion_fraction").alias("avg_completion_rate"),
-        F.avg("engagement_score").alias("avg_engagement_score"))
+        exact_avg("completion_fraction", 3).alias("avg_completion_rate"),
+        exact_avg("engagement_score", 1).alias("avg_engagement_score"))
     pods = podcasts.select("podcast_id", "podcast_title", "category", "author")
     out = pods.join(ep_stats, "podcast_id", "left").join(ev_stats, "podcast_id", "left")
     zero_l, zero_d = F.lit(0).cast("long"), F.lit(0.0)
     return out.select(
         "podcast_id", "podcast_title", "category", "author",
         F.coalesce("total_episodes", zero_l).alias("total_episodes"),
-        round_half_up(F.coalesce("avg_episode_minutes", zero_d), 1).alias("avg_episode_minutes"),
+        F.coalesce("avg_episode_minutes", zero_d).alias("avg_episode_minutes"),
         F.coalesce("total_listening_events", zero_l).alias("total_listening_events"),
         F.coalesce("unique_listeners", zero_l).alias("unique_listeners"),
         F.coalesce("total_sessions", zero_l).alias("total_sessions"),
         F.coalesce("completions", zero_l).alias("completions"),
-        round_half_up(F.coalesce("avg_completion_rate", zero_d), 3).alias("avg_completion_rate"),
-        round_half_up(F.coalesce("avg_engagement_score", zero_d), 1).alias("avg_engagement_score"),
+        F.coalesce("avg_completion_rate", zero_d).alias("avg_completion_rate"),
+        F.coalesce("avg_engagement_score", zero_d).alias("avg_engagement_score"),
     )
 
 

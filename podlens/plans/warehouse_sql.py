@@ -30,6 +30,16 @@ def round_half_up(expr: str, places: int) -> str:
             f"{places}) AS DOUBLE)")
 
 
+def exact_mean(expr: str, places: int) -> str:
+    """Mean rounded half away from zero, computed in integers from the decimal text."""
+    units = (f"CAST(sum(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,12))) * 1000000000000 "
+             f"AS HUGEINT)")
+    scale = 10 ** places
+    return (f"(CASE WHEN count({expr}) = 0 THEN NULL ELSE CAST(sign({units}) * "
+            f"((2 * abs({units}) * {scale} + count({expr}) * 1000000000000) // "
+            f"(2 * count({expr}) * 1000000000000)) AS DOUBLE) / {scale} END)")
+
+
 STAGE_PODCASTS_CTE = f"""
 stage_podcasts AS (
   SELECT *, {skey('podcast_title', 'podcast_description', 'category', 'author')} AS content_hash
@@ -167,20 +177,22 @@ PERFORMANCE_CTE = f"""
 podcast_performance AS (
   SELECT p.podcast_id, p.podcast_title, p.category, p.author,
          coalesce(e.total_episodes, 0) AS total_episodes,
-         {round_half_up('coalesce(e.avg_minutes, 0)', 1)} AS avg_episode_minutes,
+         coalesce(e.avg_minutes, 0) AS avg_episode_minutes,
          coalesce(f.events, 0) AS total_listening_events,
          coalesce(f.listeners, 0) AS unique_listeners,
          coalesce(f.sessions, 0) AS total_sessions,
          coalesce(f.completions, 0) AS completions,
-         {round_half_up('coalesce(f.avg_fraction, 0)', 3)} AS avg_completion_rate,
-         {round_half_up('coalesce(f.avg_score, 0)', 1)} AS avg_engagement_score
+         coalesce(f.avg_fraction, 0) AS avg_completion_rate,
+         coalesce(f.avg_score, 0) AS avg_engagement_score
   FROM dim_podcast p
-  LEFT JOIN (SELECT podcast_id, count(*) AS total_episodes, avg(duration_minutes) AS avg_minutes
+  LEFT JOIN (SELECT podcast_id, count(*) AS total_episodes,
+                    {exact_mean('duration_minutes', 1)} AS avg_minutes
              FROM dim_episodes GROUP BY podcast_id) e ON p.podcast_id = e.podcast_id
   LEFT JOIN (SELECT podcast_id, count(*) AS events, count(DISTINCT user_id) AS listeners,
                     count(DISTINCT session_id) AS sessions,
                     count(*) FILTER (WHERE event_type = 'complete') AS completions,
-                    avg(completion_fraction) AS avg_fraction, avg(engagement_score) AS avg_score
+                    {exact_mean('completion_fraction', 3)} AS avg_fraction,
+                    {exact_mean('engagement_score', 1)} AS avg_score
              FROM fct_listening_events WHERE podcast_id IS NOT NULL GROUP BY podcast_id) f
     ON p.podcast_id = f.podcast_id
 )"""

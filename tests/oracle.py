@@ -56,9 +56,21 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r)
+
+
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm_value(x) for x in rec) for rec in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def compare(spark_df, sql: str, source_dir: str, con=None) -> tuple[bool, str]:
@@ -72,6 +84,6 @@ def compare(spark_df, sql: str, source_dir: str, con=None) -> tuple[bool, str]:
     if len(a) != len(b):
         return False, f"row counts differ: {len(a)} vs {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        if x != y:
+        if not _same(x, y):
             return False, f"first differing row {i}: {x} vs {y}"
     return True, f"{len(a)} rows equal"
