@@ -191,3 +191,12 @@ def _checks():
 
 WAREHOUSE_DATA_TESTS_SQL = with_warehouse(
     "SELECT test, CAST(failing_rows AS BIGINT) AS failing_rows FROM (" + _checks() + ")")
+
+LAND_LISTENING_EVENTS_SQL = """
+SELECT *, CAST(event_timestamp AS DATE) AS event_date FROM listening_events"""
+
+APPEND_SOCIAL_MENTIONS_SQL = "SELECT * FROM social_mentions"
+
+APPLY_RETENTION_SQL = """
+SELECT *, CAST(event_timestamp AS DATE) AS event_date FROM listening_events
+WHERE CAST(event_timestamp AS DATE) >= DATE '2024-03-02' OR event_timestamp IS NULL"""

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from podlens.functions.scores import engagement_score, platform_weight_decimal
 from podlens.functions.text import extract_or_null, surrogate_key, trim_ws
 from podlens.operators.core import exact_avg, latest_per_key
+from podlens.operators.history import replay_history
+from podlens.operators.incremental import incremental_upsert
 
 # Rows ingested before this instant are ignored by the staging models.
 DEFAULT_START = "2020-01-01 00:00:00"
@@ -262,3 +264,37 @@ def build(feeds: DataFrame, episodes: DataFrame, events: DataFrame,
     return {"stage_podcasts": sp, "stage_episodes": se, "stage_events": sv,
             "dim_podcast": dp, "dim_episodes": de, "fct_listening_events": fct,
             "podcast_performance": perf}
+
+
+# Attributes whose change opens a new version of a podcast.
+HISTORY_TRACKED = ("podcast_title", "podcast_description", "category", "author", "website_url",
+                   "explicit_flag")
+SNAPSHOT_TRACKED = ("podcast_title", "category", "author", "total_episodes", "explicit_flag")
+HISTORY_COLUMNS = ("podcast_id", "podcast_title", "podcast_description", "category", "author",
+                   "website_url", "explicit_flag", "total_episodes")
+SNAPSHOT_COLUMNS = ("podcast_id", "podcast_title", "category", "author", "total_episodes",
+                    "explicit_flag")
+
+
+def podcast_loads(staged: DataFrame) -> DataFrame:
+    """One row per podcast and load (distinct ingestion time), chosen as in the dimension."""
+    return latest_podcast_rows(staged, keys=("podcast_id", "ingestion_timestamp"))
+
+
+def podcast_history_scd2(staged: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Type-2 podcast history over the staged loads (incremental when history is given)."""
+    return replay_history(podcast_loads(staged), "podcast_id", "ingestion_timestamp",
+                          HISTORY_TRACKED, HISTORY_COLUMNS, history)
+
+
+def podcast_snapshot(staged: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Snapshot history: versions change with title, category, author, episodes or explicit."""
+    return replay_history(podcast_loads(staged), "podcast_id", "ingestion_timestamp",
+                          SNAPSHOT_TRACKED, SNAPSHOT_COLUMNS, history, with_change_type=False)
+
+
+def load_fact_incrementally(target: DataFrame | None, staged_events: DataFrame,
+                            episodes: DataFrame) -> DataFrame:
+    """The event fact after one incremental load of staged events."""
+    return incremental_upsert(target, staged_events, "event_id", "ingestion_timestamp",
+                              build=lambda rows: build_fact_rows(rows, episodes))
