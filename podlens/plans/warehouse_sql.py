@@ -213,3 +213,40 @@ DIM_PODCAST_CURRENT_SQL = with_warehouse("SELECT * FROM dim_podcast")
 DIM_EPISODES_SQL = with_warehouse("SELECT * FROM dim_episodes")
 FCT_LISTENING_EVENTS_SQL = with_warehouse("SELECT * FROM fct_listening_events")
 PODCAST_PERFORMANCE_SQL = with_warehouse("SELECT * FROM podcast_performance")
+
+
+def _history_sql(tracked, columns, with_type):
+    changed = " OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in tracked)
+    cols = ", ".join(columns)
+    extra = (", is_current, CASE WHEN k = 1 THEN 'INSERT' ELSE 'UPDATE' END AS change_type"
+             if with_type else "")
+    return with_warehouse(f"""
+, podcast_loads AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY podcast_id, ingestion_timestamp
+      ORDER BY CASE source_type WHEN 'rss' THEN 3 WHEN 'spotify' THEN 2
+                                WHEN 'apple' THEN 1 ELSE 0 END DESC) AS rn
+    FROM stage_podcasts) WHERE rn = 1
+), marked AS (
+  SELECT *, row_number() OVER w AS k, ({changed}) AS changed FROM podcast_loads
+  WINDOW w AS (PARTITION BY podcast_id ORDER BY ingestion_timestamp)
+), versions AS (
+  SELECT *, ingestion_timestamp AS valid_from,
+         lead(ingestion_timestamp) OVER (PARTITION BY podcast_id ORDER BY ingestion_timestamp)
+           AS valid_to
+  FROM marked WHERE k = 1 OR changed
+)
+SELECT {cols}, valid_from, valid_to{", valid_to IS NULL AS is_current" if with_type else ""}
+       {extra.replace(", is_current", "") if with_type else ""}
+FROM versions""")
+
+
+PODCAST_HISTORY_SCD2_SQL = _history_sql(
+    ["podcast_title", "podcast_description", "category", "author", "website_url", "explicit_flag"],
+    ["podcast_id", "podcast_title", "podcast_description", "category", "author", "website_url",
+     "explicit_flag", "total_episodes"], True)
+
+PODCAST_SNAPSHOT_SQL = _history_sql(
+    ["podcast_title", "category", "author", "total_episodes", "explicit_flag"],
+    ["podcast_id", "podcast_title", "category", "author", "total_episodes", "explicit_flag"], False)
