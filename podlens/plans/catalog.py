@@ -27,11 +27,12 @@ def _ago(as_of, days: int = 0, hours: int = 0) -> Column:
 
 
 def _cross(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregates side by side."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(f)
-    return out
+    """Combine one-row global aggregates side by side (each has exactly one row)."""
+    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
+    out = keyed[0]
+    for f in keyed[1:]:
+        out = out.join(F.broadcast(f), "_one")
+    return out.drop("_one")
 
 
 def warehouse_kpis(podcasts: DataFrame, episodes: DataFrame, fact: DataFrame) -> DataFrame:

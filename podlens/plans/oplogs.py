@@ -148,8 +148,9 @@ QUOTA_RESOURCES = ("podcasts", "episodes", "api_calls_per_hour", "storage_gb", "
 
 def quota_utilization(tenants: DataFrame, usage: DataFrame) -> DataFrame:
     """Per tenant and quota resource: quota, usage, percent used, one more allowed."""
-    res = tenants.sparkSession.createDataFrame([(r,) for r in QUOTA_RESOURCES], "resource string")
-    pairs = tenants.select("tenant_id", "status", "quotas", "usage").crossJoin(res)
+    resources = F.array(*[F.lit(r) for r in QUOTA_RESOURCES])
+    pairs = tenants.select("tenant_id", "status", "quotas", "usage",
+                           F.explode(resources).alias("resource"))
     joined = pairs.join(usage.select("tenant_id", "resource", F.col("usage").alias("_tracked")),
                         ["tenant_id", "resource"], "left")
     quota = F.when(F.col("quotas").isNull(), F.lit(None)).otherwise(

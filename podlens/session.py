@@ -46,6 +46,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/_rdd_checkpoints")
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
