@@ -20,21 +20,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Ties beyond ``order`` resolve to any one of the tied rows; callers add a
-    deciding column when ties may differ.
+    Rows that tie on ``order`` but differ elsewhere are decided by the rest of
+    the row (the greatest wins), so the choice never depends on how the
+    input happened to be partitioned and a rerun gives the same table.
     """
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others]).alias("_row")
-    best = F.max_by(packed, F.struct(*_cols(order))).alias("_row")
+    tiebreak = [F.col(c) for c in others if _orderable(df.schema[c].dataType)]
+    best = F.max_by(packed, F.struct(*_cols(order), *tiebreak)).alias("_row")
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 
