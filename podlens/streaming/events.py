@@ -101,6 +101,12 @@ def write_bronze_stream(parsed: DataFrame, path: str, checkpoint: str,
             .trigger(**trig).start(path))
 
 
+def read_bronze(spark, path: str) -> DataFrame:
+    """The bronze table as written (the day partition comes back as its text)."""
+    stored = spark.read.parquet(path)
+    return stored.withColumn("event_date", F.col("event_date").cast("string")).select(*PARSED_COLUMNS)
+
+
 def _window_cols() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
@@ -153,7 +159,10 @@ def write_metrics_stream(metrics: DataFrame, path: str, checkpoint: str,
 
 def auth_failure_windows(audit: DataFrame, length: str = "1 hour", slide: str = "5 minutes",
                          watermark: str = WATERMARK, threshold: int = 5) -> DataFrame:
-    """Sliding-window failed-login counts per address, kept at ``threshold`` or more."""
+    """Sliding-window failed-login counts per address, kept at ``threshold`` or more.
+
+    Only failed logins enter the state, and the watermark follows them.
+    """
     fails = audit.where((F.col("event_type") == "failed_auth") & F.col("ip_address").isNotNull())
     counted = (fails.withWatermark("logged_at", watermark)
                .groupBy(F.window("logged_at", length, slide), "ip_address")
