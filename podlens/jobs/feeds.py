@@ -24,3 +24,8 @@ def parse_feed_channels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_feed_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return fd.parse_feed_episodes(_parsed(spark, source_dir))
+
+
+def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feeds whose latest document is not well-formed XML, with the document."""
+    return fd.quarantine(_parsed(spark, source_dir))

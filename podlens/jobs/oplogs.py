@@ -63,3 +63,16 @@ def encrypt_columns(spark: SparkSession, source_dir: str, key: str = DEMO_KEY) -
 
 def decrypt_columns(spark: SparkSession, encrypted: DataFrame, key: str = DEMO_KEY) -> DataFrame:
     return ol.decrypt_columns(encrypted, PROTECTED, key)
+
+
+def blocked_address_events(spark, source_dir):
+    """Audit rows of blocked addresses from their block time on."""
+    audit = Sources(spark, source_dir).audit_log
+    flagged = ol.flag_blocked_events(audit, ol.failed_auth_blocks(audit))
+    return flagged.where("blocked").select("logged_at", "event_type", "user_id", "tenant_id",
+                                            "ip_address", "severity")
+
+
+def decrypt_columns_job(spark, source_dir, key: str = DEMO_KEY):
+    """Encrypt the protected audit fields, then restore them with the key."""
+    return decrypt_columns(spark, encrypt_columns(spark, source_dir, key), key)

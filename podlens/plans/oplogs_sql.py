@@ -166,3 +166,10 @@ FROM (
   SELECT p.tenant_id, p.resource, p.status, CAST(p.quotas[p.resource] AS BIGINT) AS quota,
          CAST(coalesce(f.usage, p.umap[p.resource], 0) AS BIGINT) AS used
   FROM pairs p LEFT JOIN final f ON p.tenant_id = f.tenant_id AND p.resource = f.resource)"""
+
+BLOCKED_ADDRESS_EVENTS_SQL = f"""
+WITH blocks AS ({FAILED_AUTH_BLOCKS_SQL})
+SELECT a.logged_at, a.event_type, a.user_id, a.tenant_id, a.ip_address, a.severity
+FROM audit_log a JOIN blocks b ON a.ip_address = b.ip_address AND a.logged_at >= b.blocked_at"""
+
+DECRYPT_COLUMNS_SQL = "SELECT logged_at, event_type, user_id, ip_address, tenant_id FROM audit_log"

@@ -46,6 +46,9 @@ for name in ["audit_severity", "failed_auth_blocks", "rate_limit_breaches", "ten
              "latency_report", "metric_regressions"]:
     CASES.append((getattr(oplogs, name), getattr(oplogs_sql, name.upper() + "_SQL")))
 
+CASES += [(oplogs.blocked_address_events, oplogs_sql.BLOCKED_ADDRESS_EVENTS_SQL),
+          (oplogs.decrypt_columns_job, oplogs_sql.DECRYPT_COLUMNS_SQL)]
+
 IDS = [f"{job.__module__.rsplit('.', 1)[-1]}.{job.__name__}" for job, _ in CASES]
 
 
