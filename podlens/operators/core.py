@@ -3,8 +3,8 @@
 They are thin compositions of DataFrame calls, chosen for how they behave at
 scale:
 
-* ``latest_per_key`` uses ``max_by`` inside a ``groupBy``, so it runs as a
-  partial (map-side) aggregate followed by a merge.  A key that holds a large
+* ``latest_per_key`` keeps the greatest packed row inside a ``groupBy``, so
+  it runs as a partial (map-side) aggregate followed by a merge.  A key that holds a large
   share of all rows is collapsed before the shuffle instead of being sorted in
   one task, which a ``row_number`` window would do.
 * ``top_n`` is ``orderBy().limit()``, which Spark plans as a
@@ -40,16 +40,25 @@ def _orderable(dtype: T.DataType) -> bool:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Rows that tie on ``order`` but differ elsewhere are decided by the rest of
-    the row (the greatest wins), so the choice never depends on how the
-    input happened to be partitioned and a rerun gives the same table.
+    The row is packed into one struct led by the ordering values and the
+    greatest struct is kept, a single value per key in the aggregation
+    buffer.  Rows that tie on ``order`` but differ elsewhere are decided by
+    the rest of the row, so the choice never depends on how the input happened
+    to be partitioned and a rerun gives the same table.  Columns that cannot
+    be ordered (maps) are carried alongside with ``max_by``.
     """
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others]).alias("_row")
-    tiebreak = [F.col(c) for c in others if _orderable(df.schema[c].dataType)]
-    best = F.max_by(packed, F.struct(*_cols(order), *tiebreak)).alias("_row")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+    ordered = [c for c in others if _orderable(df.schema[c].dataType)]
+    extra = [c for c in others if c not in ordered]
+    lead = [col.alias(f"_o{i}") for i, col in enumerate(_cols(order))]
+    packed = F.struct(*lead, *[F.col(c) for c in ordered])
+    aggs = [F.max(packed).alias("_row")]
+    if extra:
+        aggs.append(F.max_by(F.struct(*[F.col(c) for c in extra]), packed).alias("_extra"))
+    out = df.groupBy(*keys).agg(*aggs)
+    picked = [F.col("_row")[c].alias(c) if c in ordered else F.col("_extra")[c].alias(c)
+              for c in others]
+    return out.select(*keys, *picked).select(*df.columns)
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:

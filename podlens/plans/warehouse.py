@@ -195,7 +195,9 @@ def build_fact_rows(staged_events: DataFrame, episodes: DataFrame) -> DataFrame:
     """Join staged events to episodes and score them (no dedup)."""
     eps = episodes.select("episode_id", "episode_key", "podcast_id",
                           F.col("duration_seconds").alias("_duration"))
-    joined = staged_events.drop("episode_key").join(eps, "episode_id", "left")
+    rows = staged_events.drop("episode_key") if "episode_key" in staged_events.columns \
+        else staged_events
+    joined = rows.join(eps, "episode_id", "left")
     weight = platform_weight_decimal("platform")
     duration = F.coalesce(F.col("_duration"), F.lit(0)).cast("long")
     return joined.select(
@@ -215,8 +217,12 @@ def latest_events(staged_events: DataFrame) -> DataFrame:
 
 
 def fct_listening_events(staged_events: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Event fact: one row per event id, joined to its episode and scored."""
-    return build_fact_rows(latest_events(staged_events), episodes)
+    """Event fact: one row per event id, joined to its episode and scored.
+
+    The episode key comes from the dimension, so the staged per-event hash is
+    dropped before the dedup shuffle.
+    """
+    return build_fact_rows(latest_events(staged_events.drop("episode_key")), episodes)
 
 
 def podcast_performance(podcasts: DataFrame, episodes: DataFrame, fact: DataFrame) -> DataFrame:
