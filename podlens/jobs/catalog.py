@@ -111,15 +111,16 @@ def quality_report(spark, source_dir):
 
 
 def warehouse_data_tests(spark, source_dir):
-    """Build the warehouse tables once, then run the 46 tests on the written tables.
+    """Failing-row counts of the 46 warehouse tests, as one plan over the models.
 
-    Each uniqueness or relationship test is its own aggregate or anti join;
-    reading materialised tables keeps them from recomputing the model lineage.
+    All tests form a single union, so Spark plans each model once and reuses
+    its shuffles across the tests that read it.  ``build_warehouse`` runs the
+    same tests on the tables it writes.
     """
-    from podlens.jobs.warehouse import build_warehouse, warehouse_test_results
-    root = run_dir(spark, "warehouse")
-    build_warehouse(spark, source_dir, out_dir=root)
-    return warehouse_test_results(spark, root)
+    src = Sources(spark, source_dir)
+    raw = {"rss_feeds": src.rss_feeds, "rss_episodes": src.rss_episodes,
+           "listening_events": src.listening_events}
+    return ca.warehouse_data_tests(raw, models(spark, source_dir))
 
 
 def tenant_scoped_events(spark, source_dir):

@@ -34,7 +34,7 @@ def user_feature_table(spark, source_dir):
 
 
 def standardized_user_features(spark, source_dir):
-    return ft.standardize(_features(spark, source_dir))
+    return ft.standardize(_persisted_features(spark, source_dir))
 
 
 def user_pca(spark, source_dir):
