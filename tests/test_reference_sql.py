@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from podlens.jobs import catalog, history, oplogs, reports, social, warehouse
+from podlens.jobs import catalog, history, ml, oplogs, reports, social, streams, warehouse
+from podlens.models import features_sql
 from podlens.plans import catalog_sql, oplogs_sql, reports_sql, social_sql, warehouse_sql
 from tests.oracle import compare, duck
 
@@ -49,6 +50,13 @@ for name in ["audit_severity", "failed_auth_blocks", "rate_limit_breaches", "ten
 CASES += [(oplogs.blocked_address_events, oplogs_sql.BLOCKED_ADDRESS_EVENTS_SQL),
           (oplogs.decrypt_columns_job, oplogs_sql.DECRYPT_COLUMNS_SQL)]
 
+for name in ["user_feature_table", "standardized_user_features", "churn_risk",
+             "user_preferences", "episode_temporal_features", "episode_text_features",
+             "lexicon_sentiment", "heuristic_forecast", "episode_history_features",
+             "interaction_matrix", "popular_fallback"]:
+    CASES.append((getattr(ml, name), getattr(features_sql, name.upper() + "_SQL")))
+CASES.append((streams.parse_event_stream, features_sql.PARSE_EVENT_STREAM_SQL))
+
 IDS = [f"{job.__module__.rsplit('.', 1)[-1]}.{job.__name__}" for job, _ in CASES]
 
 
@@ -71,7 +79,7 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, job, sql):
 # Queries whose row set depends on which of two differing copies of one event
 # (same id, same load time) is kept; the dirty tables contain such pairs.
 TIE_DEPENDENT_ROWS = {"listening_sessions", "segment_engagement", "trending_episodes",
-                      "daily_user_engagement", "daily_podcast_metrics"}
+                      "daily_user_engagement", "daily_podcast_metrics", "interaction_matrix"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
