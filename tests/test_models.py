@@ -104,3 +104,26 @@ def test_forecast_bands_follow_point_predictions(spark, sf001):
     for p in preds:
         assert p.downloads >= 0 and p.downloads_low == int(0.8 * p.downloads + 1e-9)
         assert 0 <= p.completion_low <= p.completion_rate <= p.completion_high <= 1
+
+
+def test_collaborative_model_beats_the_mean_when_ratings_carry_signal(spark):
+    # made-up ratings with planted user and podcast effects plus noise
+    rnd = random.Random(3)
+    user_fx = {f"u{i}": rnd.uniform(-0.2, 0.2) for i in range(60)}
+    item_fx = {f"p{j}": rnd.uniform(-0.2, 0.2) for j in range(15)}
+    rows = []
+    for u, a in user_fx.items():
+        for p, b in item_fx.items():
+            if rnd.random() < 0.6:
+                rating = min(1.0, max(0.0, 0.5 + a + b + rnd.gauss(0, 0.03)))
+                rows.append((u, p, rating))
+    df = spark.createDataFrame(rows, "user_id string, podcast_id string, rating double")
+    users = ft.dense_index(df, "user_id", "user_index")
+    items = ft.dense_index(df, "podcast_id", "item_index")
+    inter = df.join(users, "user_id").join(items, "podcast_id")
+    train, test = inter.randomSplit([0.8, 0.2], seed=1)
+    model = rc.fit_collaborative(train, rank=8)
+    rmse = rc.rating_metrics(model.transform(test))["rmse"]
+    mean = train.agg(F.avg("rating")).first()[0]
+    baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
+    assert model.weight > 0 and rmse < 0.7 * baseline
