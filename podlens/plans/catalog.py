@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -287,7 +286,7 @@ def tenant_scoped_events(events: DataFrame, tenant_ids: DataFrame | Sequence[str
     """Rows of the caller's tenants only; an administrator sees every row.
 
     ``tenant_ids`` may be a list or a one-column DataFrame of ids (joined as a
-    semi join, so a long tenant list never passes through the driver).
+    semi join, so a long tenant list never passes through Spark's driver).
     """
     if admin:
         return events
