@@ -26,12 +26,16 @@ def _ago(as_of, days: int = 0, hours: int = 0) -> Column:
 
 
 def _cross(*frames: DataFrame) -> DataFrame:
-    """Combine one-row global aggregates side by side (each has exactly one row)."""
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for f in keyed[1:]:
-        out = out.join(F.broadcast(f), "_one")
-    return out.drop("_one")
+    """Combine one-row global aggregates side by side without a join.
+
+    Each frame has exactly one row and its own columns; the rows are stacked
+    (missing columns NULL) and each column keeps its single non-NULL value.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    cols = [c for f in frames for c in f.columns]
+    return out.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def warehouse_kpis(podcasts: DataFrame, episodes: DataFrame, fact: DataFrame) -> DataFrame:

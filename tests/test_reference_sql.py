@@ -92,3 +92,10 @@ def test_dirty_tables_give_the_reference_shape(spark, odd, duck_odd, job, sql):
     assert result.columns == list(expected.columns)
     if job.__name__ not in TIE_DEPENDENT_ROWS:
         assert result.count() == len(expected)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
+def test_plans_have_no_cartesian_products(spark, sf0001, job, sql):
+    """No query pairs every row with every row: no cartesian or nested-loop joins."""
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
