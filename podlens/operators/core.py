@@ -114,3 +114,25 @@ def breakdown(df: DataFrame, dims: Sequence[str], aggs: Sequence[Column],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def page(df: DataFrame, order: Sequence[Column], limit: int = 20, offset: int = 0) -> DataFrame:
+    """One page of rows in ``order`` (which must end in a unique key)."""
+    ordered = df.orderBy(*order)
+    return (ordered.offset(offset) if offset else ordered).limit(limit)
+
+
+def where_optional(df: DataFrame, **conditions) -> DataFrame:
+    """AND together only the equality filters whose value is given (not None)."""
+    out = df
+    for column, value in conditions.items():
+        if value is not None:
+            out = out.where(F.col(column) == F.lit(value))
+    return out
+
+
+def run_sql(spark, text: str, tables: dict[str, DataFrame] | None = None, **params) -> DataFrame:
+    """Run SQL with named parameters (``:name``) over DataFrames exposed as views."""
+    for name, df in (tables or {}).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=params or None)

@@ -73,3 +73,13 @@ def test_slug_and_word_count(spark):
     df = spark.createDataFrame([("The Daily  Show",)], "t string")
     row = df.select(slug("t").alias("s"), word_count("t").alias("w")).first()
     assert row.s == "the_daily__show" and row.w == 3
+
+
+def test_paging_optional_filters_and_parameterised_sql(spark):
+    from podlens.operators.core import page, run_sql, where_optional
+    df = spark.createDataFrame([(i, "a" if i % 2 else "b") for i in range(7)], "id int, k string")
+    pages = [page(df, [F.col("id")], limit=3, offset=o).collect() for o in (0, 3, 6)]
+    assert [r.id for p in pages for r in p] == list(range(7))
+    assert where_optional(df, k="a", id=None).count() == 3
+    out = run_sql(spark, "SELECT count(*) AS n FROM t WHERE id >= :low", {"t": df}, low=4)
+    assert out.first().n == 3
