@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podlens.operators.core import latest_per_key, round_half_up, top_n
+from podlens.operators.percentiles import exact_percentiles
 
 MICROS = 1_000_000
 
@@ -233,12 +234,19 @@ def latency_report(calls: DataFrame) -> DataFrame:
     grouped = calls.groupBy("model_name", "component").agg(
         n.alias("calls"), F.avg("latency_ms").alias("avg_latency_ms"),
         F.min("latency_ms").alias("min_latency_ms"), F.max("latency_ms").alias("max_latency_ms"),
-        F.percentile("latency_ms", 0.95).alias("p95_latency_ms"),
         F.avg(F.col("batch_size") / (F.col("latency_ms") / 1000.0)).alias("avg_throughput_rps"),
         F.avg("memory_mb").alias("avg_memory_mb"),
         (F.count_if(F.col("success")) / n).alias("success_rate"),
         (F.count_if(F.col("cache_hit")) / n).alias("cache_hit_rate"),
         (F.count_if(F.col("batch_size") == 1) / n).alias("single_call_share"))
+    p95 = exact_percentiles(calls, ["model_name", "component"], "latency_ms", [0.95],
+                            ["p95_latency_ms"]).drop("n")
+    keys = grouped["model_name"].eqNullSafe(p95["model_name"]) \
+        & grouped["component"].eqNullSafe(p95["component"])
+    grouped = grouped.join(p95, keys, "left").select(
+        grouped["model_name"], grouped["component"], "calls", "avg_latency_ms", "min_latency_ms",
+        "max_latency_ms", "p95_latency_ms", "avg_throughput_rps", "avg_memory_mb",
+        "success_rate", "cache_hit_rate", "single_call_share")
     return grouped.select(
         "*", (F.col("avg_latency_ms") > 100).alias("slow"),
         (F.col("cache_hit_rate") < 0.5).alias("low_cache"),

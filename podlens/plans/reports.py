@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podlens.operators.percentiles import exact_percentiles
 from podlens.operators.core import (breakdown, exact_avg, latest_per_key, round_half_up,
                                     share_pct, top_n)
 
@@ -402,11 +403,12 @@ def approx_daily_listeners(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def completion_percentiles(events: DataFrame) -> DataFrame:
-    """Exact, linearly interpolated median and 95th percentile of completion per platform."""
-    rows = events.where(F.col(COMPLETION).isNotNull())
-    q = F.percentile(F.col(COMPLETION), F.array(F.lit(0.5), F.lit(0.95)))
-    out = rows.groupBy("platform").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select("platform", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    """Exact, linearly interpolated median and 95th percentile of completion per platform.
+
+    Platforms are few and large, so the exact order statistics come from a
+    sketch-bracketed second pass rather than a per-group value map.
+    """
+    return exact_percentiles(events, ["platform"], COMPLETION, [0.5, 0.95], ["p50", "p95"])
 
 
 def approx_completion_percentiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
