@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from podlens.llm.decontamination import find_item_passages, hit_words
 from podlens.llm.html_text import extract_text
+from podlens.llm.ngram_join import similar_texts
 from podlens.llm.quality import apply_quality_rules, fit_quality
 from podlens.llm.secrets import find_secrets
 from podlens.llm.sentencepiece import decode, encode, read_model
@@ -102,3 +103,8 @@ def warc(spark: SparkSession, folder: str) -> DataFrame:
         F.col("page_id").alias("record_id"), "url", F.encode("html", "UTF-8").alias("payload"))
     return read_archives(*write_archives(pages)).where("last").select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ngram_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of each document, by 3-word shingles and a similarity of 0.9."""
+    return similar_texts(_table(spark, folder, "documents"))
