@@ -34,7 +34,9 @@ from podlens.llm.components import connected_components
 from podlens.llm.tables import stored
 from podlens.llm.words import Words, list_column, sequence_hashes, text_blocks
 
-COUNT_BITS = 18
+COUNT_BITS = 20
+#: Up to so many document ids (32 MB) go to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
 LOW, HIGH = np.uint64(COUNT_BITS), np.uint64(64 - COUNT_BITS)
 MASK = np.uint64((1 << COUNT_BITS) - 1)
 SIGNED = pa.struct([("n", pa.int64()), ("same", pa.binary()), ("prefix", pa.list_(pa.int64()))])
@@ -68,7 +70,15 @@ def ngram_sets(texts: list[bytes], size: int, ranks: np.ndarray | None = None) -
 
 
 def count_ngrams(documents: DataFrame, size: int) -> np.ndarray:
-    """The rank of each of 2**COUNT_BITS groups of n-grams, the least frequent first."""
+    """The rank of each of 2**COUNT_BITS groups of n-grams, the least frequent first.
+
+    Every task counts its own texts, and the tables are added up slice by slice.
+    """
+    slices = 64
+
+    def send(total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"slice": np.arange(slices, dtype=np.int32),
+                                           "counts": [part.tobytes() for part in np.split(total, slices)]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
@@ -76,13 +86,19 @@ def count_ngrams(documents: DataFrame, size: int) -> np.ndarray:
             for block in text_blocks(batch.column(0)):
                 grams, _ = ngram_sets(block, size)
                 total += np.bincount((grams & MASK).astype(np.int64), minlength=len(total))
-        groups = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int32()), pa.array(total[groups])], ["grams", "n"])
+        yield send(total)
 
-    found = documents.select("text").mapInArrow(count, "grams int, n bigint").groupBy("grams").agg(
-        F.sum("n").alias("n")).toArrow()
-    total = np.zeros(1 << COUNT_BITS, np.int64)
-    total[found.column("grams").to_numpy()] = found.column("n").to_numpy()
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+                                         ["slice", "counts"])
+
+    kind = "slice int, counts binary"
+    found = documents.select("text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect()
+    total = np.concatenate([np.frombuffer(row.counts, np.int64) for row in sorted(found)] or [np.zeros(1 << COUNT_BITS, np.int64)])
     ranks = np.empty(len(total), np.uint64)
     ranks[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint64)
     return ranks
@@ -148,8 +164,11 @@ def _fits(percent: int, a: str, b: str) -> Column:
 
 def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of document ids whose texts are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     texts = stored(documents.join(wanted, documents["doc_id"] == wanted["id"]).select("id", "text"))
+    texts = texts.hint("merge")  # texts have no size bound, so they are never broadcast
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stored(both.where(_similar(size, percent)("text_a", "text_b")).select("a", "b"))
 
