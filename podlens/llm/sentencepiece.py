@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from podlens.llm.words import list_column, text_blocks
 
 SPACE = "▁"
-TABLE_WORDS = 800_000
+TABLE_WORDS = 300_000
 RUNS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
