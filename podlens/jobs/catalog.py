@@ -61,7 +61,7 @@ def monthly_podcast_rollup(spark, source_dir):
     m = models(spark, source_dir)
     rollup = ca.monthly_podcast_rollup(m["dim_episodes"], rp.episode_metrics(m["fct_listening_events"]))
     path = run_dir(spark, "monthly_podcast_rollup")
-    rollup.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    rollup.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("podcast_id", "month", "episodes", "downloads", "avg_duration_minutes")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podlens.jobs import AS_OF
 from podlens.operators import tables
 from podlens.plans import warehouse as wh
-from podlens.session import run_dir
+from podlens.session import run_dir, state_dir
 from podlens.sources.tables import Sources
 from podlens.streaming.landing import expire_partitions, write_partitioned
 
@@ -27,8 +27,8 @@ def retention_start(layer: str, as_of: str) -> str | None:
 
 
 def _history_job(spark: SparkSession, source_dir: str, name: str, build, columns) -> DataFrame:
-    """Replay all staged loads onto the stored history, persist the new version."""
-    root = f"{run_dir(spark, name)}"
+    """Replay the staged loads onto the history that earlier runs stored, persist the new version."""
+    root = state_dir(spark, name, source_dir)
     staged = wh.stage_podcasts(Sources(spark, source_dir).rss_feeds)
     stored = tables.read_latest(spark, root)
     history = build(staged, stored)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from podlens.models import forecast as fc
 from podlens.models import recommend as rc
 from podlens.models import segmentation as sg
 from podlens.plans import reports as rp
-from podlens.session import run_dir
+from podlens.session import path_exists, run_dir, state_dir
 from podlens.sources.tables import Sources
 
 
@@ -119,8 +119,20 @@ def segment_users(spark, source_dir):
     return spark.read.parquet(f"{root}/scored_users")
 
 
-def assign_segments(spark, source_dir):
-    return segment_users(spark, source_dir)
+def assign_segments(spark, source_dir, model_dir: str | None = None):
+    """Score users with the saved segment model; one is trained only where none is saved."""
+    root = model_dir or state_dir(spark, "segments", source_dir)
+    feats = _persisted_features(spark, source_dir)
+    if not path_exists(spark, f"{root}/profiles/_SUCCESS"):
+        if model_dir:
+            raise FileNotFoundError(f"no segment model in {model_dir}")
+        _, model, _, profiles = _named(spark, source_dir)
+        if model is None:
+            return sg.assign_segments(feats, None, None)
+        model.save(f"{root}/model")
+        sg.name_segments(profiles).write.mode("overwrite").parquet(f"{root}/profiles")
+    return sg.assign_segments(feats, sg.SegmentModel.load(spark, f"{root}/model"),
+                              spark.read.parquet(f"{root}/profiles"))
 
 
 # --- recommendations ------------------------------------------------------------
@@ -196,7 +208,7 @@ def evaluate_recommendations(spark, source_dir):
     all_podcasts = m["dim_podcast"].count()
     rows = []
     for name, recs in (("collaborative", collab), ("content_based", content_lists)):
-        r = rc.ranking_metrics(recs, relevant).first().asDict()
+        r = rc.ranking_metrics(recs, relevant, test_users).first().asDict()
         coverage = recs.select("podcast_id").distinct().count() / max(all_podcasts, 1)
         rows += [(name, k, float(v) if v is not None else None) for k, v in r.items()]
         rows.append((name, "coverage", float(coverage)))
@@ -265,7 +277,7 @@ def lexicon_sentiment(spark, source_dir):
 
 
 def episode_tfidf(spark, source_dir, terms: int = 100):
-    """100-term TF-IDF of title + description (hashed terms, so no vocabulary pass)."""
+    """TF-IDF of title and description over their 100 most frequent terms."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import IDF, RegexTokenizer, StopWordsRemover
     from pyspark.ml.functions import vector_to_array
@@ -275,7 +287,7 @@ def episode_tfidf(spark, source_dir, terms: int = 100):
     model = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_t", pattern=r"\W+"),
         StopWordsRemover(inputCol="_t", outputCol="_w"),
-        HashingTF(inputCol="_w", outputCol="_tf", numFeatures=terms),
+        CountVectorizer(inputCol="_w", outputCol="_tf", vocabSize=terms),
         IDF(inputCol="_tf", outputCol="tfidf")]).fit(eps)
     return model.transform(eps).select("episode_id", vector_to_array("tfidf").alias("tfidf"))
 
@@ -314,8 +326,15 @@ def forecast_episodes(spark, source_dir):
     return spark.read.parquet(f"{root}/predictions")
 
 
-def predict_episode_performance(spark, source_dir):
-    return forecast_episodes(spark, source_dir)
+def predict_episode_performance(spark, source_dir, model_dir: str | None = None):
+    """Score episodes with the saved models; they are trained only where none are saved."""
+    root = model_dir or state_dir(spark, "episode_models", source_dir)
+    training = _training(spark, source_dir)
+    if not path_exists(spark, root):
+        if model_dir:
+            raise FileNotFoundError(f"no episode models in {model_dir}")
+        fc.fit_performance(fc.split(training)[0]).save(root, spark)
+    return fc.predict_performance(fc.EpisodeModels.load(spark, root), training)
 
 
 def explain_predictions(spark, source_dir):

@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from podlens.plans import oplogs as ol
 from podlens.sources.tables import Sources
 
-# Made-up 32-byte key used only when a caller passes none (the job demonstrates
-# the round trip; real deployments pass their own secret).
-DEMO_KEY = "0123456789abcdef0123456789abcdef"
 PROTECTED = ("user_id", "ip_address")
 
 
@@ -55,13 +52,13 @@ def metric_regressions(spark, source_dir):
     return ol.metric_regressions(Sources(spark, source_dir).model_calls)
 
 
-def encrypt_columns(spark: SparkSession, source_dir: str, key: str = DEMO_KEY) -> DataFrame:
+def encrypt_columns(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
     audit = Sources(spark, source_dir).audit_log.select(
         "logged_at", "event_type", "user_id", "ip_address", "tenant_id")
     return ol.encrypt_columns(audit, PROTECTED, key)
 
 
-def decrypt_columns(spark: SparkSession, encrypted: DataFrame, key: str = DEMO_KEY) -> DataFrame:
+def decrypt_columns(spark: SparkSession, encrypted: DataFrame, key: str) -> DataFrame:
     return ol.decrypt_columns(encrypted, PROTECTED, key)
 
 
@@ -73,6 +70,6 @@ def blocked_address_events(spark, source_dir):
                                             "ip_address", "severity")
 
 
-def decrypt_columns_job(spark, source_dir, key: str = DEMO_KEY):
+def decrypt_columns_job(spark, source_dir, key: str):
     """Encrypt the protected audit fields, then restore them with the key."""
     return decrypt_columns(spark, encrypt_columns(spark, source_dir, key), key)

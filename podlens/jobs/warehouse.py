@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podlens.jobs import AS_OF
+from podlens.operators import tables
 from podlens.plans import warehouse as wh
 from podlens.session import run_dir
 from podlens.sources.tables import Sources
@@ -43,6 +44,17 @@ def podcast_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir)["podcast_performance"]
 
 
+def load_fact(spark: SparkSession, load: DataFrame, episodes: DataFrame, table: str) -> DataFrame:
+    """Merge one load of raw events into the stored event fact and return the fact.
+
+    Loads at or below the fact's high-water mark change nothing, so a load may
+    be offered again.
+    """
+    fact = tables.read_latest(spark, table)
+    tables.write_next(wh.load_fact_incrementally(fact, wh.stage_events(load), episodes), table)
+    return tables.read_latest(spark, table).select(*wh.FACT_COLUMNS)
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                     out_dir: str | None = None) -> DataFrame:
     """Build the whole warehouse and return per-podcast performance.
@@ -70,7 +82,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 
     def publish(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         path = f"{root}/gold/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
@@ -81,7 +93,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     dim_eps = publish(wh.dim_episodes(staged["stage_episodes"], dim_podcast), "dim_episodes")
     fact_rows = wh.fct_listening_events(staged["stage_events"], dim_eps)
     fact = publish(fact_rows.withColumn("event_date", F.to_date("event_timestamp"))
-                   .repartition("event_date"), "fct_listening_events", "event_date")
+                   .hint("rebalance", "event_date"), "fct_listening_events", "event_date")
     perf = publish(wh.podcast_performance(dim_podcast, dim_eps, fact), "podcast_performance")
     written = dict(staged, dim_podcast=dim_podcast, dim_episodes=dim_eps,
                    fct_listening_events=fact, podcast_performance=perf)

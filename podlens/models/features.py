@@ -229,9 +229,8 @@ def episode_training_set(episodes: DataFrame, metrics: DataFrame, as_of, days: i
     base = recent.select(
         "episode_id",
         F.coalesce(F.col("duration_minutes"), F.lit(30.0)).cast("double").alias("duration_minutes"),
-        F.coalesce(F.col("episode_number"), F.lit(1)).cast("double").alias("episode_number"),
-        (F.col("episode_number") == 1).cast("double").alias("_premiere"))
-    base = base.withColumn("is_premiere", F.coalesce(F.col("_premiere"), F.lit(0.0))).drop("_premiere")
+        F.coalesce(F.col("episode_number"), F.lit(1)).cast("double").alias("episode_number"))
+    base = base.withColumn("is_premiere", (F.col("episode_number") == 1).cast("double"))
     out = (base.join(temporal, "episode_id").join(history, "episode_id", "left")
            .join(text, "episode_id").join(m, "episode_id", "left"))
     return out.select(

@@ -175,9 +175,9 @@ def query_log_report(log: DataFrame) -> DataFrame:
     return log.agg(
         n.alias("total_queries"), F.sum("bytes_processed").alias("total_bytes_processed"),
         F.sum("execution_time").alias("total_execution_time"),
-        (F.sum("execution_time") / n).alias("avg_execution_time"),
-        (F.sum("bytes_processed") / n).alias("avg_bytes_processed"),
-        (F.count_if(F.col("cache_hit")) / n).alias("cache_hit_rate"),
+        F.try_divide(F.sum("execution_time"), n).alias("avg_execution_time"),
+        F.try_divide(F.sum("bytes_processed"), n).alias("avg_bytes_processed"),
+        F.try_divide(F.count_if(F.col("cache_hit")), n).alias("cache_hit_rate"),
         (F.sum("bytes_processed") / F.lit(float(1024 ** 4)) * DOLLARS_PER_TIB)
         .alias("estimated_cost_usd"))
 
@@ -234,7 +234,7 @@ def latency_report(calls: DataFrame) -> DataFrame:
     grouped = calls.groupBy("model_name", "component").agg(
         n.alias("calls"), F.avg("latency_ms").alias("avg_latency_ms"),
         F.min("latency_ms").alias("min_latency_ms"), F.max("latency_ms").alias("max_latency_ms"),
-        F.avg(F.col("batch_size") / (F.col("latency_ms") / 1000.0)).alias("avg_throughput_rps"),
+        F.avg(F.try_divide(F.col("batch_size"), F.col("latency_ms") / 1000.0)).alias("avg_throughput_rps"),
         F.avg("memory_mb").alias("avg_memory_mb"),
         (F.count_if(F.col("success")) / n).alias("success_rate"),
         (F.count_if(F.col("cache_hit")) / n).alias("cache_hit_rate"),

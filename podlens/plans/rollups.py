@@ -28,7 +28,7 @@ def daily_rollup_rows(loaded_events: DataFrame, episodes_dim: DataFrame) -> Data
 
 def write_daily_rollup(rows: DataFrame, path: str) -> None:
     """Replace the given days of the stored rollup (partitioned by metric_date)."""
-    (rows.repartition("metric_date").write.mode("overwrite")
+    (rows.hint("rebalance", "metric_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(path))
 
 

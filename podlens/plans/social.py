@@ -152,14 +152,23 @@ def _feeds_with_slug(feeds: DataFrame) -> DataFrame:
     return latest_feeds(feeds).withColumn("slug", slug("podcast_title"))
 
 
+def _mentions_by_slug(mentions: DataFrame) -> DataFrame:
+    """Sums for each slug, so that a much mentioned podcast joins as one row."""
+    return mentions.groupBy(F.col("podcast_id").alias("slug")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(SENTIMENT).alias("_sentiment"),
+        F.count(SENTIMENT).alias("_scored"), F.sum(FOLLOWERS).alias("_reach"))
+
+
+def _avg_of_sums() -> Column:
+    return F.try_divide(F.sum("_sentiment"), F.sum("_scored")).alias("avg_sentiment")
+
+
 def podcast_social_reach(feeds: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per (title, episode count) of the latest feeds: matched mentions, sentiment, reach."""
     f = _feeds_with_slug(feeds).select("podcast_title", "episode_count", "slug")
-    m = mentions.select(F.col("podcast_id").alias("slug"), SENTIMENT, FOLLOWERS,
-                        F.lit(1).alias("_hit"))
-    joined = f.join(m, "slug", "left")
+    joined = f.join(_mentions_by_slug(mentions), "slug", "left")
     return joined.groupBy("podcast_title", "episode_count").agg(
-        F.count("_hit").alias("mentions"), _avg_sentiment(), F.sum(FOLLOWERS).alias("reach"))
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("mentions"), _avg_of_sums(), F.sum("_reach").alias("reach"))
 
 
 def catalog_size(c: Column) -> Column:
@@ -182,12 +191,10 @@ def maturity(c: Column) -> Column:
 def podcast_social_profile(feeds: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per feed: maturity by episode count and its distinct mentions, sentiment, followers."""
     f = _feeds_with_slug(feeds).select("feed_url", "podcast_title", "episode_count", "slug")
-    m = unique_mentions(mentions).select("mention_id", F.col("podcast_id").alias("slug"),
-                                         SENTIMENT, FOLLOWERS)
-    joined = f.join(m, "slug", "left")
+    joined = f.join(_mentions_by_slug(unique_mentions(mentions).where("mention_id is not null")), "slug", "left")
     out = joined.groupBy("feed_url", "podcast_title", "episode_count").agg(
-        F.count_distinct("mention_id").alias("mention_count"), _avg_sentiment(),
-        F.sum(FOLLOWERS).alias("total_followers"))
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("mention_count"), _avg_of_sums(),
+        F.sum("_reach").alias("total_followers"))
     return out.select("feed_url", "podcast_title", "episode_count",
                       maturity(F.col("episode_count")).alias("maturity"),
                       "mention_count", "avg_sentiment", "total_followers")

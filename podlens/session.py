@@ -9,6 +9,7 @@ would not be visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,3 +64,17 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def state_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The lasting folder of a job's tables or models for one source folder.
+
+    Later runs over the same source find what earlier ones stored there.
+    """
+    return f"{work_dir(spark)}/state/{name}/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -1,14 +1,15 @@
 """Landing raw batches into bronze tables exactly once, and partition expiry.
 
 Batches arrive as files in an incoming folder.  A file stream source with an
-explicit schema picks up each file once (the query checkpoint records which
-files were taken and in which micro-batch), and every micro-batch is written
-with dynamic partition overwrite under its own ``_batch`` partition, above
-the table's own partitions (``_batch=N/event_date=D``).  Re-running a
-micro-batch after a crash therefore rewrites the same folders instead of
-appending twice, and a file offered again under the same name is skipped by
-the source.  The table is created on first write; readers drop ``_batch``
-and still prune on the day partitions below it.
+explicit schema picks up each file once, however old it is, and every
+micro-batch is written under its own ``_batch`` partition, below the table's
+own partitions (``event_date=D/_batch=N``).  Re-running a micro-batch after a
+crash therefore rewrites the same folders instead of appending twice.
+
+A file is known by its rows, not by its name: the number of rows and a sum of
+their hashes go to the table's ``_loads`` ledger, and a file whose rows have
+landed before is skipped, whatever it is called now.  Readers drop ``_batch``
+and still prune on the day partitions above it.
 """
 
 from __future__ import annotations
@@ -19,39 +20,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from podlens.session import path_exists
+
 LOAD_COLUMN = "_batch"
+FILE_COLUMN = "_file"
+# The file source forgets and skips files older than this; bronze takes all.
+MAX_FILE_AGE = "36500d"
+LEDGER = "n bigint, digest decimal(38,0), _batch bigint"
 
-# Tables this process created; only their partitions may be expired here.
+# Tables this process created; only their partitions may be deleted here.
 _CREATED_HERE: set[str] = set()
 
 
+def _new_files(batch: DataFrame, batch_id: int, columns: Sequence[str], ledger: str) -> DataFrame:
+    """Files of a micro-batch whose rows haven't landed yet; one of those with equal rows."""
+    spark = batch.sparkSession
+    files = batch.groupBy(FILE_COLUMN).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("digest"))
+    first = files.groupBy("n", "digest").agg(F.min(FILE_COLUMN).alias(FILE_COLUMN))
+    if path_exists(spark, ledger):
+        earlier = spark.read.schema(LEDGER).parquet(ledger).where(F.col(LOAD_COLUMN) < batch_id)
+        first = first.join(earlier, ["n", "digest"], "left_anti")
+    return first
+
+
 def land_files(spark: SparkSession, incoming_dir: str, schema: T.StructType, table_path: str,
                checkpoint: str, partition_by: Sequence[str] = (),
                sort_within: Sequence[str] = (),
                derive: Callable[[DataFrame], DataFrame] | None = None,
                max_files_per_trigger: int | None = None) -> None:
-    """Append every new file of ``incoming_dir`` to the table at ``table_path`` once.
+    """Append the rows of every new file of ``incoming_dir`` to the table at ``table_path`` once.
 
     Runs until the files present at start are processed (``availableNow``);
     a scheduler calls it per arrival window, and each call resumes from
     ``checkpoint``.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(incoming_dir)
+    stream = reader.parquet(incoming_dir).select("*", F.col("_metadata.file_path").alias(FILE_COLUMN))
     if derive is not None:
         stream = derive(stream)
-    parts = [LOAD_COLUMN, *partition_by]
+    parts = [*partition_by, LOAD_COLUMN]
+    ledger = f"{table_path.rstrip('/')}/_loads"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn(LOAD_COLUMN, F.lit(batch_id).cast("long"))
+        files = _new_files(batch, batch_id, schema.fieldNames(), ledger).persist()
+        number = F.lit(batch_id).cast("long")
+        out = batch.join(files.select(FILE_COLUMN), FILE_COLUMN, "left_semi").drop(FILE_COLUMN)
         if partition_by:
-            out = out.repartition(*partition_by)
+            out = out.hint("rebalance", *partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(table_path))
+        for rows, by, path in ((out, parts, table_path), (files.drop(FILE_COLUMN), [LOAD_COLUMN], ledger)):
+            (rows.withColumn(LOAD_COLUMN, number).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+        files.unpersist()
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -66,15 +91,16 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, day_col: str,
                       cluster_by: Sequence[str] = ()) -> None:
-    """Write daily partitions, rows clustered within each day by ``cluster_by``.
+    """Replace the table by daily partitions, rows clustered within each day by ``cluster_by``.
 
     Clustering sorts each day's files so Parquet min/max statistics let
     readers skip row groups for a tenant, user or episode.
     """
-    out = df.repartition(day_col)
+    out = df.hint("rebalance", day_col)  # a large day is written by several tasks
     if cluster_by:
         out = out.sortWithinPartitions(day_col, *cluster_by)
-    out.write.mode("overwrite").partitionBy(day_col).parquet(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(day_col).parquet(path))
     _CREATED_HERE.add(path.rstrip("/"))
 
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
-from podlens.streaming.landing import expire_partitions, write_partitioned
+from podlens.streaming.landing import expire_partitions, land_files, read_landed, write_partitioned
 
 
 def test_expiry_drops_old_days_once_and_keeps_null_day(spark, tmp_path):
@@ -25,3 +30,32 @@ def test_expiry_refuses_folders_it_did_not_write(spark, tmp_path):
     with pytest.raises(PermissionError):
         expire_partitions(spark, path, "event_date", "2024-03-02")
     assert spark.read.parquet(path).count() == 1
+
+
+def test_old_files_land_and_renamed_files_land_once(spark, tmp_path):
+    incoming, table, log = (str(tmp_path / name) for name in ("incoming", "table", "checkpoint"))
+    (tmp_path / "incoming").mkdir()
+    schema = T.StructType.fromDDL("id int, event_date date")
+
+    def offer(name, ids, age_days=0):
+        pq.write_table(pa.table({"id": pa.array(ids, pa.int32()), "event_date": [dt.date(2024, 3, 1 + i % 2) for i in ids]}),
+                       f"{incoming}/{name}.parquet")
+        then = time.time() - age_days * 86400
+        os.utime(f"{incoming}/{name}.parquet", (then, then))
+
+    offer("old", [1, 2], age_days=30)
+    offer("new", [3])
+    land_files(spark, incoming, schema, table, log, partition_by=["event_date"])
+    offer("new-again", [3])
+    offer("later", [4])
+    land_files(spark, incoming, schema, table, log, partition_by=["event_date"])
+    assert sorted(r.id for r in read_landed(spark, table).collect()) == [1, 2, 3, 4]
+    assert expire_partitions(spark, table, "event_date", "2024-03-02") == ["2024-03-01"]
+    assert sorted(r.id for r in read_landed(spark, table).collect()) == [1, 3]
+
+
+def test_full_rebuild_drops_days_that_are_gone(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for day in (1, 2):
+        write_partitioned(spark.createDataFrame([(day, dt.date(2024, 3, day))], "id int, event_date date"), path, "event_date")
+    assert [r.id for r in spark.read.parquet(path).collect()] == [2]

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from podlens.jobs import ml as jobs_ml
 from podlens.models import features as ft
 from podlens.models import forecast as fc
 from podlens.models import recommend as rc
@@ -127,3 +128,39 @@ def test_collaborative_model_beats_the_mean_when_ratings_carry_signal(spark):
     mean = train.agg(F.avg("rating")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert model.weight > 0 and rmse < 0.7 * baseline
+
+
+def test_top_podcasts_equal_a_full_ranking(spark):
+    """Made-up ratings in which factors and podcast biases both matter."""
+    rows = [(u, i, float((u * i * 7 + 3 * i + u) % 11) / 10) for u in range(20) for i in range(30) if (u + i) % 3]
+    inter = spark.createDataFrame([(f"u{u}", f"p{i}", u, i, r) for u, i, r in rows],
+                                  "user_id string, podcast_id string, user_index int, item_index int, rating double")
+    model = rc._fit_terms(inter, 4, 0.05, 5, 1, 1.0)
+    users, items = rc.encoders(inter)
+    every = model.transform(users.select("user_index").crossJoin(items.select("item_index"))).collect()
+    best = {}
+    for r in sorted(every, key=lambda r: -r.raw):
+        best.setdefault(r.user_index, []).append(r.item_index)
+    found = {}
+    for r in model.candidates(5).collect():
+        found.setdefault(r.user_index, set()).add(r.item_index)
+    assert found == {u: set(i[:5]) for u, i in best.items()}
+
+
+def test_precision_counts_test_users_without_relevant_podcasts(spark):
+    recs = spark.createDataFrame([("a", "p", 1), ("b", "p", 1)], "user_id string, podcast_id string, rank int")
+    relevant = spark.createDataFrame([("a", "p")], "user_id string, podcast_id string")
+    users = spark.createDataFrame([("a",), ("b",)], "user_id string")
+    found = rc.ranking_metrics(recs, relevant, users).first()
+    assert (found.precision_at_10, found.recall_at_10, found.ndcg_at_10) == (0.05, 1.0, 1.0)
+
+
+def test_missing_episode_number_counts_as_a_premiere(spark, sf001):
+    episodes = jobs_ml.episode_training_set(spark, sf001)
+    assert episodes.where("episode_number = 1 and is_premiere = 0").count() == 0
+    assert episodes.where("is_premiere = 1").count() > 0
+
+
+def test_tfidf_keeps_the_most_frequent_terms(spark, sf0001):
+    sizes = {len(r.tfidf) for r in jobs_ml.episode_tfidf(spark, sf0001, terms=5).collect()}
+    assert sizes == {5}
