@@ -28,9 +28,13 @@ def render_segments(turns: Column) -> Column:
 
 
 def conversations_as_turns(messages: DataFrame) -> DataFrame:
-    """One row for each ``conv_id`` with its ``turns`` in order; repeated rows count once."""
+    """One row for each ``conv_id`` with its ``turns`` in order; repeated rows count once.
+
+    A message without a ``conv_id`` is a conversation of its own.
+    """
     turn = F.struct("turn", "role", "text")
-    return messages.groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns")).select(
+    alone = F.when(F.col("conv_id").isNull(), turn)
+    return messages.groupBy("conv_id", alone.alias("alone")).agg(F.array_sort(F.collect_set(turn)).alias("turns")).select(
         "conv_id", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
 
 

@@ -7,7 +7,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from podlens.llm.chat import format_preferences
+from podlens.llm.chat import conversations_as_turns, format_preferences
 from podlens.llm.html_text import extract_text, main_text
 from podlens.llm.warc import read_archives, write_archives
 
@@ -50,3 +50,11 @@ def test_preferences_share_one_prompt(spark):
     assert [tuple(s) for s in rows[1].chosen] == [("<|assistant|>\n", False), ("Hello<|end|>\n", True)]
     assert [s.learnt for s in rows[1].rejected] == [False, True, False, False]
     assert (rows[2].prompt, rows[2].chosen, rows[3].chosen, rows[3].rejected) == ("", [], [], [])
+
+
+def test_messages_become_conversations(spark):
+    """The messages are made up for the test."""
+    messages = [(1, 2, "assistant", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (None, 1, "user", "x"), (None, 2, None, None)]
+    rows = conversations_as_turns(spark.createDataFrame(messages, "conv_id int, turn int, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, [t.text for t in r.turns]) for r in rows if r.turns[0].text) == [(0, ["x"]), (1, ["a", "b"])]
+    assert len(rows) == 3
