@@ -32,16 +32,16 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
 DEFAULT_THRESHOLD = 0.3
-#: Empty places after each text, so that the widest filter fits everywhere.
+#: Empty places after each text, so that the widest filter fits everywhere.  A text without words has one more.
 PADDING = max(WIDTHS) - 1
 
 
 def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Two embedding rows for each word, and where each text starts; BUCKETS is an empty place."""
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-    starts = words.first + PADDING * np.arange(len(words.first))
+    starts = np.concatenate([[0], np.cumsum(np.maximum(np.diff(words.first), 1) + PADDING)])
     codes = np.full((starts[-1], 2), BUCKETS, np.int32)
-    at = np.arange(len(words.starts)) + PADDING * words.text_of()
+    at = np.arange(len(words.starts)) + (starts - words.first)[words.text_of()]
     codes[at, 0] = words.hashes() % np.uint64(BUCKETS)
     codes[at, 1] = words.hashes(PREFIX_BYTES) % np.uint64(BUCKETS)
     return codes, starts[:-1]
@@ -73,6 +73,8 @@ def pooled(folded: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> tuple[l
     outputs = {width: np.zeros((n, FILTERS), np.float32) for width in WIDTHS}
     for width, place, block in _columns():
         outputs[width] += parts[place: place + n, block * FILTERS: (block + 1) * FILTERS]
+    for output in outputs.values():  # from the places after a text, filters would reach into the next one
+        output[(starts[1:, None] - 1 - np.arange(PADDING)).ravel()] = -np.inf
     return list(outputs.values()), np.concatenate([np.maximum.reduceat(o, starts) for o in outputs.values()], axis=1)
 
 
