@@ -26,7 +26,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "literal")
 
 PAIR = re.compile(r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*"""
-                  r"""(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.ASCII)
+                  r"""(?:(?P<quote>["']?)\$\{(?P<reference>[A-Za-z_][\w.-]*)\}(?P=quote)|"""
+                  r""""(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.ASCII)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 #: How much each part of a name asks for secrecy; 1 is enough alone.
 SECRECY = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "token": 1.0, "credential": 1.0,
@@ -60,6 +61,8 @@ def secret_literals(text: str) -> set[tuple[int, int]]:
         span = pair.span(kind)
         if kind == "bare":
             span = constants.get(pair["bare"].lstrip("$"), span)
+        elif kind == "reference":
+            span = constants.get(pair["reference"], (0, 0))
         constants[pair["name"]] = span
         if secrecy(pair["name"]) >= 1 and randomness(text[slice(*span)]) >= LEAST_BITS:
             found.add(span)
