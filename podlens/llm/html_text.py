@@ -3,8 +3,9 @@
 Every block of text passes points to the elements above it: one for being
 there, one for each comma and up to three for its length, less the share of
 its characters that are links.  The parent gets them all, the next element
-half, others less with distance.  The best element is the article; siblings
-that look like more of it are kept too.  Elements that a page marks as
+half, others less with distance.  The best element, or the ``article`` or
+``main`` element around it, is the article; headings and paragraphs beside it
+and siblings that look like more of it are kept too.  Elements that a page marks as
 something else (menus, footers, adverts, comments, forms, ...) pass no points
 and give no text.
 """
@@ -36,6 +37,8 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table".split())
 TAG_POINTS = {"article": 25.0, "main": 15.0, "blockquote": 3.0, "td": 3.0, "pre": 3.0}
+#: Kept beside the article however short they are.
+BESIDE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -138,6 +141,8 @@ def main_text(html: str) -> str:
     if not scored:
         return ""
     best = max(scored, key=lambda e: e.points)
+    around = list(best.above())[::-1]
+    best = next((e for tag in ("article", "main") for e in around if e.tag == tag), best)
     #: Children of the best element's parent that belong to the article.
     points: dict[Element, float] = {}
     owners = []
@@ -148,7 +153,7 @@ def main_text(html: str) -> str:
         if owner is not None:
             points[owner] = points.get(owner, 0.0) + own
     enough = max(2.0, 0.2 * points[best])
-    kept = {e for e, p in points.items() if e is best or p >= enough}
+    kept = {e for e, p in points.items() if e is best or e.tag in BESIDE or p >= enough}
     return "\n".join(text for (_, text, linked), owner in zip(tree.blocks, owners, strict=True)
                      if owner in kept and (owner is best or linked * 2 < len(text)))
 

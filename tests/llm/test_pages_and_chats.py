@@ -22,6 +22,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text("plain, text") == "plain, text"
 
 
+def test_main_text_keeps_what_stands_beside_a_long_body():
+    body = [f"Paragraph {i}, with commas, and more, " + "long text " * 30 for i in range(40)]
+    inner = "<h1>Head</h1><p>Lead</p><div>" + "".join(f"<p>{p}</p>" for p in body) + "</div>"
+    expected = ["Head", "Lead", *(p.strip() for p in body)]
+    article = f"<body><nav>Home</nav><article>{inner}<section><div>Short end</div></section></article><footer>End</footer>"
+    assert main_text(article).split("\n") == [*expected, "Short end"]
+    assert main_text(f"<body><div id='content'>{inner}</div><footer>End</footer>").split("\n") == expected
+
+
 def test_null_pages_have_no_text(spark):
     pages = spark.createDataFrame([(None,), ("<p>x</p>",)], "html string")
     assert sorted(r.t for r in pages.select(extract_text("html").alias("t")).collect()) == ["", "x"]
