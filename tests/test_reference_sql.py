@@ -9,6 +9,12 @@ from podlens.models import features_sql
 from podlens.plans import catalog_sql, oplogs_sql, reports_sql, social_sql, warehouse_sql
 from tests.oracle import compare, duck
 
+
+
+def decrypt_columns(spark, folder):
+    return oplogs.decrypt_columns_job(spark, folder, "fedcba9876543210")  # a key made up for this test
+
+
 CASES = [
     (warehouse.stage_podcasts, warehouse_sql.STAGE_PODCASTS_SQL),
     (warehouse.stage_episodes, warehouse_sql.STAGE_EPISODES_SQL),
@@ -48,7 +54,7 @@ for name in ["audit_severity", "failed_auth_blocks", "rate_limit_breaches", "ten
     CASES.append((getattr(oplogs, name), getattr(oplogs_sql, name.upper() + "_SQL")))
 
 CASES += [(oplogs.blocked_address_events, oplogs_sql.BLOCKED_ADDRESS_EVENTS_SQL),
-          (oplogs.decrypt_columns_job, oplogs_sql.DECRYPT_COLUMNS_SQL)]
+          (decrypt_columns, oplogs_sql.DECRYPT_COLUMNS_SQL)]
 
 for name in ["user_feature_table", "standardized_user_features", "churn_risk",
              "user_preferences", "episode_temporal_features", "episode_text_features",
