@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from podlens.llm.decontamination import find_item_passages, hit_words
 from podlens.llm.html_text import extract_text
+from podlens.llm.lexical_search import search
+from podlens.llm.mixing import words_taken
 from podlens.llm.ngram_join import similar_texts
 from podlens.llm.quality import apply_quality_rules, fit_quality
 from podlens.llm.secrets import find_secrets
 from podlens.llm.sentencepiece import decode, encode, read_model
+from podlens.llm.spelling import count_words, spelling_variants
 from podlens.llm.substring_dedup import remove_repeated_passages
 from podlens.llm.toxicity import fit_toxicity, language_threshold, toxicity
 from podlens.llm.warc import read_archives, write_archives
@@ -108,3 +111,18 @@ def warc(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_join(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of each document, by 3-word shingles and a similarity of 0.9."""
     return similar_texts(_table(spark, folder, "documents"))
+
+
+def spelling_groups(documents: DataFrame) -> DataFrame:
+    """Words of all texts with the more frequent form that each is probably a misspelling of."""
+    return spelling_variants(count_words(documents)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return words_taken(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for the terms of each benchmark item."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select("item_id", "rank", "doc_id", "score")
