@@ -19,7 +19,7 @@ from podlens.llm.mixing import words_taken
 from podlens.llm.ngram_join import similar_texts
 from podlens.llm.quality import apply_quality_rules, fit_quality
 from podlens.llm.secrets import find_secrets
-from podlens.llm.sentencepiece import decode, encode, read_model
+from podlens.llm.sentencepiece import encode_and_decode, read_model
 from podlens.llm.spelling import count_words, spelling_variants
 from podlens.llm.substring_dedup import remove_repeated_passages
 from podlens.llm.toxicity import fit_toxicity, language_threshold, toxicity
@@ -52,11 +52,10 @@ def piece_model():
 
 def sentencepiece(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each document and the text that they decode to."""
-    model = piece_model()
-    return _table(spark, folder, "documents").select("doc_id", encode("text", model).alias("ids")).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", model), 256).alias("decoded_sha256"))
+    return _table(spark, folder, "documents").select("doc_id", encode_and_decode("text", piece_model()).alias("b")).select(
+        "doc_id", F.size("b.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("b.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("b.decoded", 256).alias("decoded_sha256"))
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ past such a mark, a text's segmentation is the segmentations of its marked
 words side by side.  Each task therefore keeps a table of the distinct marked
 words it has met with their ids, segments only new ones, and joins the ids
 back by position.  The table is emptied when it holds
-``TABLE_WORDS`` words, which bounds its memory and changes no result.
+``TABLE_BYTES``, which bounds its memory and changes no result.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from podlens.llm.words import list_column, text_blocks
 
 SPACE = "▁"
-TABLE_WORDS = 300_000
+TABLE_BYTES = 24_000_000
+#: What Python keeps for an entry besides its characters and ids.
+ENTRY_BYTES = 170
 RUNS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -70,6 +72,7 @@ class PieceModel:
     @cached_property
     def table(self) -> dict[str, bytes]:
         """Ids of each distinct word met so far, as packed 32-bit integers."""
+        self.held = 0
         return {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -79,14 +82,15 @@ class PieceModel:
         marked = [self.words(text) for text in texts]
         words = set().union(*marked)
         new = list(words - self.table.keys())
-        if len(self.table) + len(new) > TABLE_WORDS:
+        if self.table and self.held + sum(map(len, new)) + ENTRY_BYTES * len(new) > TABLE_BYTES:
             self.table.clear()
-            new = list(words)
+            self.held, new = 0, list(words)
         for at in range(0, len(new), 10_000):
             part = new[at: at + 10_000]
             ids = self.segmenter.encode([SPACE + word for word in part], num_threads=1)
             self.table.update((word, struct.pack(f"{len(own)}i", *own)) for word, own in zip(part, ids, strict=True))
-        end = struct.pack("i", self.library.eos_id())
+            self.held += sum(len(word) + 4 * len(own) + ENTRY_BYTES for word, own in zip(part, ids, strict=True))
+        end = struct.pack("i", self.spec.trainer_spec.eos_id)
         return [b"".join(map(self.table.__getitem__, words)) + end for words in marked]
 
     @cached_property
@@ -109,17 +113,25 @@ def read_model(path: str) -> PieceModel:
     return PieceModel(Path(path).read_bytes())
 
 
+def _id_lists(model: PieceModel, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for block in text_blocks(texts):
+        rows = model.encode([text.decode() for text in block])
+        counts = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
+        parts.append(list_column(pa.array(np.frombuffer(b"".join(rows), np.int32)), counts))
+    return pa.concat_arrays(parts)
+
+
+def _texts(model: PieceModel, ids: pa.Array) -> pa.Array:
+    return pa.array((model.decode(row.values.tolist()) if row.is_valid else None for row in ids), pa.string())
+
+
 def encode(text: Column | str, model: PieceModel) -> Column:
     """``array<int>``: the ids of a text and the end id; a null text is an empty one."""
 
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = [pa.array([], pa.list_(pa.int32()))]
-            for block in text_blocks(column):
-                rows = model.encode([text.decode() for text in block])
-                counts = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
-                parts.append(list_column(pa.array(np.frombuffer(b"".join(rows), np.int32)), counts))
-            yield pa.concat_arrays(parts)
+            yield _id_lists(model, column)
 
     return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
 
@@ -129,6 +141,17 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([model.decode(row.values.tolist()) if row.is_valid else None for row in column], pa.string())
+            yield _texts(model, column)
 
     return F.arrow_udf(texts, "string").asNondeterministic()(ids)
+
+
+def encode_and_decode(text: Column | str, model: PieceModel) -> Column:
+    """``struct<ids,decoded>``: both steps in one Python process, which then holds the model once."""
+
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            ids = _id_lists(model, column)
+            yield pa.StructArray.from_arrays([ids, _texts(model, ids)], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:string>").asNondeterministic()(text)
