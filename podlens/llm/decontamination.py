@@ -110,13 +110,13 @@ def _find(matcher: ItemMatcher) -> Column:
     return F.arrow_udf(find, FOUND_SQL).asNondeterministic()
 
 
-def find_item_passages(documents: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Documents with a column ``found``: ``n_words``, hit ``spans`` and the ``items`` they come from.
+def find_item_passages(documents: DataFrame, items: DataFrame, window: int = 10, found: str = "found") -> DataFrame:
+    """Documents with a column ``found`` (or another name): ``n_words``, hit ``spans`` and the ``items`` they come from.
 
     ``documents`` needs ``text``; ``items`` needs ``item_id`` and ``text``.
     Spans of one item set don't overlap and are in text order, as word numbers
     and as byte offsets in UTF-8.  Null texts have no words; items without an
-    id are ignored.  An input column named ``found`` is replaced.
+    id are ignored.  An input column of that name is replaced.
     """
     named = items.where("item_id is not null and text is not null").select("item_id", "text")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -126,47 +126,47 @@ def find_item_passages(documents: DataFrame, items: DataFrame, window: int = 10)
         shard = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == k).collect()
         matcher = ItemMatcher(sorted({(r.item_id, r.text.encode()) for r in shard}), window)
         if k == 0:
-            rows = rows.withColumn("found", _find(matcher)("text"))
+            rows = rows.withColumn(found, _find(matcher)("text"))
             continue
         more = _find(matcher)("text")
-        rows = stored(rows).withColumn("__more", more).withColumn("found", F.struct(
-            F.col("found.n_words").alias("n_words"), F.concat("found.spans", "__more.spans").alias("spans"),
-            F.array_union("found.items", "__more.items").alias("items"))).drop("__more")
+        rows = stored(rows).withColumn("__more", more).withColumn(found, F.struct(
+            F.col(f"{found}.n_words").alias("n_words"), F.concat(f"{found}.spans", "__more.spans").alias("spans"),
+            F.array_union(f"{found}.items", "__more.items").alias("items"))).drop("__more")
     return rows
 
 
-def hit_words() -> Column:
-    """Number of words inside the spans of ``found``; spans of several item sets may overlap."""
+def hit_words(found: str = "found") -> Column:
+    """Number of words inside the spans of a match column; spans of several item sets may overlap."""
     covered = F.aggregate(
-        F.array_sort("found.spans"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+        F.array_sort(f"{found}.spans"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda seen, s: F.struct((seen["n"] + F.greatest(F.lit(0), s["stop"] - F.greatest(s["start"], seen["end"]))).alias("n"),
                                  F.greatest(seen["end"], s["stop"]).alias("end")))
     return covered["n"].cast("bigint")
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without the bytes of their spans; null where there is no text."""
-    out = []
-    for text, found in zip(texts.cast(pa.large_binary()), spans, strict=True):
-        if not text.is_valid:
-            out.append(None)
-            continue
-        raw, kept, at = text.as_py(), [], 0
-        for a, b in sorted((s["start_byte"], s["stop_byte"]) for s in found.as_py()):
-            kept.append(raw[at:max(a, at)])
-            at = max(at, b)
-        out.append(b"".join([*kept, raw[at:]]).decode())
-    return pa.array(out, pa.string())
+def _without_spans(found: str) -> Column:
+    """``text`` without the bytes of its spans."""
+    raw = F.encode("text", "UTF-8")
+
+    def between(start: Column, stop: Column) -> Column:
+        return F.substring(raw, start + 1, F.greatest(F.lit(0), stop - start))
+
+    def cut(done: Column, span: Column) -> Column:
+        return F.struct(F.concat(done["kept"], between(done["at"], span["start_byte"])).alias("kept"),
+                        F.greatest(done["at"], span["stop_byte"]).alias("at"))
+
+    start = F.struct(F.lit(b"").alias("kept"), F.lit(0).alias("at"))
+    return F.aggregate(F.array_sort(f"{found}.spans"), start, cut,
+                       lambda done: F.decode(F.concat(done["kept"], between(done["at"], F.octet_length(raw))), "UTF-8"))
 
 
 def decontaminate(documents: DataFrame, items: DataFrame, window: int = 10, most_hit: float = 0.5) -> DataFrame:
     """Documents without benchmark passages, with their own columns.
 
     Hit spans are cut out of the text.  A document goes when more than
-    ``most_hit`` of its words are hit; documents without hits stay as they are.
+    ``most_hit`` of its words are hit; documents without hits stay as they
+    are, null and empty texts among them.  Repeated rows are judged alike.
     """
-    rows = find_item_passages(documents, items, window).withColumn("__hit", hit_words())
-    cut = F.arrow_udf(_cut, "string").asNondeterministic()
-    rows = rows.where(F.col("__hit") <= most_hit * F.col("found.n_words")).withColumn(
-        "__cut", cut(F.when(F.col("__hit") > 0, F.col("text")), F.col("found.spans")))
-    return rows.withColumn("text", F.coalesce("__cut", "text")).select(documents.columns)
+    rows = find_item_passages(documents, items, window, "__found").withColumn("__hit", hit_words("__found"))
+    rows = rows.where(F.col("__hit") <= most_hit * F.col("__found.n_words"))
+    return rows.withColumn("text", F.when(F.col("__hit") > 0, _without_spans("__found")).otherwise(F.col("text"))).select(documents.columns)

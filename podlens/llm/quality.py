@@ -168,14 +168,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> Forest:
     return fit_forest(features(rows[list(COUNTS)].to_numpy(np.int64)), rows["quality"].to_numpy(float))
 
 
-def apply_quality_rules(documents: DataFrame, forest: Forest, least_score: float = 0.5) -> DataFrame:
-    """Documents with a column ``rules``: the COUNTS, ``score``, ``base_failed`` and ``kept``.
+def apply_quality_rules(documents: DataFrame, forest: Forest, least_score: float = 0.5, rules: str = "rules") -> DataFrame:
+    """Documents with a column ``rules`` (or another name): the COUNTS, ``score``, ``base_failed`` and ``kept``.
 
     The base rules reject texts of under 10 words, and texts with more than a
     fifth of their words in repeated 5-word windows.  The trees decide on the
-    rest.  An input column named ``rules`` is replaced.
+    rest.  An input column of that name is replaced.
     """
-    rows = documents.withColumn("rules", judge("text", forest))
-    failed = (F.col("rules.n_words") < 10) | (100 * F.col("rules.n_repeat_words") > 20 * F.col("rules.n_words"))
-    return rows.withColumn("rules", F.col("rules").withField("base_failed", failed).withField(
-        "kept", ~failed & (F.col("rules.score") >= least_score)))
+    judged = F.col(rules)
+    failed = (judged["n_words"] < 10) | (100 * judged["n_repeat_words"] > 20 * judged["n_words"])
+    return documents.withColumn(rules, judge("text", forest)).withColumn(rules, judged.withField("base_failed", failed).withField(
+        "kept", ~failed & (judged["score"] >= least_score)))

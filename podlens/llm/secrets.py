@@ -92,24 +92,20 @@ def find_secrets(text: Column | str) -> Column:
     return F.arrow_udf(find, "array<struct<kind:string,start:int,stop:int>>").asNondeterministic()(text)
 
 
-def _mask(texts: pa.Array, findings: pa.Array) -> pa.Array:
+def _mask(texts: pa.Array) -> pa.Array:
+    """Texts without their secrets; null where there are none."""
     out = []
-    for text, found in zip(texts, findings, strict=True):
-        if not text.is_valid:
-            out.append(None)
-            continue
-        raw, kept, at = text.as_py(), [], 0
-        for a, b in sorted((f["start"], f["stop"]) for f in found.as_py()):
+    for text in texts:
+        raw, kept, at = text.as_py() or "", [], 0
+        for a, b in sorted((a, b) for _, a, b in find_in_text(raw)):
             if a >= at:
                 kept += [raw[at:a], "[secret]"]
             at = max(at, b)
-        out.append("".join([*kept, raw[at:]]))
+        out.append("".join([*kept, raw[at:]]) if kept else None)
     return pa.array(out, pa.string())
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """Documents with every finding in ``text`` replaced by ``[secret]``; other rows stay as they are."""
-    mask = F.arrow_udf(_mask, "string").asNondeterministic()
-    rows = documents.withColumn("__found", find_secrets("text"))
-    rows = rows.withColumn("__masked", mask(F.when(F.size("__found") > 0, F.col("text")), F.col("__found")))
-    return rows.withColumn("text", F.coalesce("__masked", "text")).select(documents.columns)
+    masked = F.arrow_udf(_mask, "string").asNondeterministic()("text")
+    return documents.withColumn("text", F.coalesce(masked, "text"))
