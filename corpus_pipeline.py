@@ -20,13 +20,13 @@ from podlens.llm.tables import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that the quality rules reject."""
+    """Drop texts that the quality rules reject, null and empty ones among them."""
     forest = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return apply_quality_rules(docs, forest).where("rules.kept").select(docs.columns)
+    return apply_quality_rules(docs, forest, rules="__rules").where("__rules.kept").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its 5-word sequences."""
+    """Keep one document of each group that shares four fifths of its 5-word sequences; texts without words stay."""
     return keep_one_of_each(docs, size=5, percent=80)
 
 
@@ -36,12 +36,14 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials."""
+    """Mask credentials; null texts stay null."""
     return mask_secrets(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's token ids."""
+    """Add each text's ids as ``token_ids``, the one column name that documents can't use themselves."""
+    if "token_ids" in docs.columns:
+        raise ValueError("documents already have a column token_ids")
     return docs.withColumn("token_ids", encode("text", piece_model()))
 
 
