@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Kinds in the order in which findings that start together are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
-PAIR = re.compile(r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*"""
+PAIR = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*"""
                   r"""(?:(?P<quote>["']?)\$\{(?P<reference>[A-Za-z_][\w.-]*)\}(?P=quote)|"""
                   r""""(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.ASCII)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
@@ -44,28 +45,57 @@ def secrecy(name: str) -> float:
     return sum(SECRECY.get(part.lower(), 0.0) for part in NAME_PARTS.findall(name))
 
 
+def looks_made_up(literal: str) -> bool:
+    """Whether a literal is unlike words: digits, letters that keep changing case, or hardly a vowel."""
+    if re.search("[0-9]", literal):
+        return True
+    switches = len(re.findall("[a-z](?=[A-Z])|[A-Z](?=[a-z])", literal))
+    return 4 * switches >= len(literal) or 6 * len(re.findall("[aeiouAEIOU]", literal)) <= len(literal)
+
+
 def randomness(literal: str) -> float:
     """Bits of the literal under its own character frequencies; words and placeholders score low."""
-    if len(literal) < LEAST_LENGTH or " " in literal or not re.search("[0-9]", literal):
+    if len(literal) < LEAST_LENGTH or " " in literal or not looks_made_up(literal):
         return 0.0
     counts = Counter(literal)
     return -sum(n * math.log2(n / len(literal)) for n in counts.values())
 
 
 def secret_literals(text: str) -> set[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through other names."""
-    constants: dict[str, tuple[int, int]] = {}
+    """Spans of literals that reach a sensitive name, directly or through other names.
+
+    A name stands for what it was last given before its use, or else for what
+    it is given first after it.
+    """
+    pairs = list(PAIR.finditer(text))
+    given: dict[str, list[int]] = defaultdict(list)
+    for number, pair in enumerate(pairs):
+        given[pair["name"]].append(number)
+    literals: dict[int, tuple[int, int]] = {}
+
+    def literal(number: int) -> tuple[int, int]:
+        """Follow names from a pair to a literal; a circle of names has none."""
+        path = []
+        while number not in literals:
+            path.append(number)
+            literals[number] = (0, 0)
+            pair = pairs[number]
+            name = pair["reference"] or (pair["bare"] or "").lstrip("$")
+            places = given.get(name)
+            if not places:
+                literals[number] = (0, 0) if pair["reference"] else pair.span(pair.lastgroup)
+                break
+            number = places[max(0, bisect_right(places, number - 1) - 1)]
+        for step in path:
+            literals[step] = literals[number]
+        return literals[number]
+
     found = set()
-    for pair in PAIR.finditer(text):
-        kind = pair.lastgroup
-        span = pair.span(kind)
-        if kind == "bare":
-            span = constants.get(pair["bare"].lstrip("$"), span)
-        elif kind == "reference":
-            span = constants.get(pair["reference"], (0, 0))
-        constants[pair["name"]] = span
-        if secrecy(pair["name"]) >= 1 and randomness(text[slice(*span)]) >= LEAST_BITS:
-            found.add(span)
+    for number, pair in enumerate(pairs):
+        if secrecy(pair["name"]) >= 1:
+            span = literal(number)
+            if randomness(text[slice(*span)]) >= LEAST_BITS:
+                found.add(span)
     return found
 
 
@@ -77,8 +107,8 @@ def find_in_text(text: str) -> list[tuple[str, int, int]]:
     if "=" in text or ":" in text:
         assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         found += [("assign", *m.span()) for m in assigned]
-        values = {m.span(2) for m in assigned}
-        found += [("literal", a, b) for a, b in secret_literals(text) if not any(c <= a and b <= d for c, d in values)]
+        starts, stops = [-1, *(m.start(2) for m in assigned)], [-1, *(m.end(2) for m in assigned)]
+        found += [("literal", a, b) for a, b in secret_literals(text) if b > stops[bisect_right(starts, a) - 1]]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 

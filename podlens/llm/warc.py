@@ -33,6 +33,8 @@ from podlens.session import run_dir
 CHUNK_BYTES = 1 << 20
 #: Archive bytes that one reading task takes on.
 PART_BYTES = 32 << 20
+#: Parts are read by a task each, up to here; then tasks read several.
+MOST_TASKS = 20_000
 NO_ID = -(2**63)
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PARTS_SQL = "path string, start bigint, records bigint"
@@ -172,4 +174,6 @@ def read_archives(folder: str, parts: DataFrame, chunk_bytes: int = CHUNK_BYTES)
                                 rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, CHUNKS)
 
-    return parts.repartition("path", "start").mapInArrow(read, CHUNKS_SQL)
+    # A number given here isn't lowered: the list of parts is tiny, but what they name isn't.
+    tasks = max(1, min(parts.count(), MOST_TASKS))
+    return parts.repartition(tasks, "path", "start").mapInArrow(read, CHUNKS_SQL)

@@ -7,6 +7,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from podlens.llm import warc
 from podlens.llm.chat import conversations_as_turns, format_preferences
 from podlens.llm.html_text import extract_text, main_text
 from podlens.llm.warc import read_archives, write_archives
@@ -31,6 +32,22 @@ def test_main_text_keeps_what_stands_beside_a_long_body():
     assert main_text(f"<body><div id='content'>{inner}</div><footer>End</footer>").split("\n") == expected
 
 
+def test_names_that_only_mention_something_else_keep_the_article():
+    article = "<article><h1>Head</h1><p>Text, with commas, and more.</p></article>"
+    for name in ("layout has-sidebar", "site no-sidebar", "menu-closed", "sidebar"):
+        assert main_text(f'<div class="{name}">{article}</div>') == "Head\nText, with commas, and more."
+    page = """<article><div class="article-header"><h2>Title</h2></div><p>Text, long enough, to count.</p>
+    <h3 id="side-effects">Side effects</h3><section id="search-algorithms"><p>Search.</p></section>
+    <div class="comment-list"><p>A comment, with, commas</p></div><div id="share_buttons">Share</div></article>"""
+    assert main_text(page) == "Title\nText, long enough, to count.\nSide effects\nSearch."
+
+
+def test_deep_and_broken_pages():
+    assert main_text("<div>a, b" * 3000).startswith("a, b")
+    assert main_text("</p></div><b></i>x</b></td> y") == "x\ny"
+    assert main_text("<ul>" * 500 + "<li>a<li>b" + "</ul>" * 900 + "<p>c") != ""
+
+
 def test_null_pages_have_no_text(spark):
     pages = spark.createDataFrame([(None,), ("<p>x</p>",)], "html string")
     assert sorted(r.t for r in pages.select(extract_text("html").alias("t")).collect()) == ["", "x"]
@@ -48,6 +65,17 @@ def test_archives_round_trip_in_chunks(spark):
     assert parts[-1].payload_digest == base64.b32encode(hashlib.sha1(payloads[-1][1]).digest()).decode()
 
 
+def test_archives_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "PART_BYTES", 500)
+    pages = spark.range(200).selectExpr("id as record_id", "'http://a.example/' as url", "cast(repeat(cast(id as string), 300) as binary) as payload")
+    folder, parts = write_archives(pages)
+    chunks = read_archives(folder, parts)
+    assert parts.count() > 20 and chunks.select(F.spark_partition_id()).distinct().count() > 10
+    assert chunks.where("last").count() == 200
+    folder, parts = write_archives(pages.limit(0))
+    assert read_archives(folder, parts).count() == 0
+
+
 def test_preferences_share_one_prompt(spark):
     """The conversations are made up for the test."""
     turn = "array<struct<role:string,text:string>>"
