@@ -70,11 +70,6 @@ def search_episodes(spark, source_dir):
     return ca.search_episodes(models(spark, source_dir)["dim_episodes"], SEARCH_TEXT, AS_OF)
 
 
-def latest_metrics(spark, source_dir):
-    metrics = ca.hourly_dashboard_metrics(Sources(spark, source_dir).listening_events)
-    return ca.latest_metrics(metrics, AS_OF)
-
-
 def table_counts(spark, source_dir):
     src = Sources(spark, source_dir)
     m = models(spark, source_dir)

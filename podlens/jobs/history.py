@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podlens.jobs import AS_OF
-from podlens.operators import tables
+from podlens.operators import erasure, tables
 from podlens.plans import warehouse as wh
 from podlens.session import run_dir, state_dir
 from podlens.sources.tables import Sources
@@ -46,6 +46,20 @@ def podcast_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history_job(spark, source_dir, "podcast_snapshot", wh.podcast_snapshot, cols)
 
 
+def erase_users(requested: DataFrame, root: str) -> DataFrame:
+    """Carry out erasure requests on the stored tables below ``root``: raw events, messages, audit log and event fact.
+
+    The audit log stays as a security record without what identifies the user.
+    A message that isn't valid JSON is judged by its key alone.
+    """
+    sender = F.from_json("value", "user_id string")["user_id"]
+    return erasure.erase_users([
+        erasure.ErasedTable("listening_events", f"{root}/listening_events"),
+        erasure.ErasedTable("event_stream", f"{root}/event_stream", ("key", sender)),
+        erasure.ErasedTable("audit_log", f"{root}/audit_log", emptied=("user_id", "ip_address", "session_id")),
+        erasure.ErasedTable("fct_listening_events", f"{root}/fct_listening_events")], requested)
+
+
 def apply_retention(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Land bronze events by day, then drop day partitions older than 30 days."""
     events = Sources(spark, source_dir).listening_events

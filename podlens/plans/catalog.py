@@ -156,32 +156,6 @@ def search_episodes(episodes: DataFrame, text: str, as_of, days: int = 30,
                  [F.desc("published_date"), F.asc("episode_id")], n)
 
 
-def hourly_dashboard_metrics(events: DataFrame) -> DataFrame:
-    """The stored dashboard metric table: hourly values of each headline metric."""
-    hourly = events.where(F.col("event_timestamp").isNotNull()).groupBy(
-        F.date_trunc("hour", "event_timestamp").alias("updated_at")).agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_distinct("user_id").cast("double").alias("active_users"),
-        F.avg("completion_percentage").alias("avg_completion"))
-    return hourly.selectExpr(
-        "updated_at",
-        "stack(3, 'events', events, 'active_users', active_users, "
-        "'avg_completion', avg_completion) AS (metric_name, metric_value)")
-
-
-def latest_metrics(metrics: DataFrame, as_of, hours: int = 1) -> DataFrame:
-    """Metrics updated within the last ``hours`` hours, with their change over 24 hours."""
-    end = _ts(as_of)
-    recent = metrics.where((F.col("updated_at") >= end - F.make_dt_interval(F.lit(0), F.lit(hours)))
-                           & (F.col("updated_at") < end))
-    earlier = metrics.select("metric_name",
-                             (F.col("updated_at") + F.make_dt_interval(F.lit(1))).alias("updated_at"),
-                             F.col("metric_value").alias("value_24h_ago"))
-    out = recent.join(earlier, ["metric_name", "updated_at"], "left")
-    return out.select("metric_name", "metric_value", "updated_at", "value_24h_ago",
-                      (F.col("metric_value") - F.col("value_24h_ago")).alias("change_24h"))
-
-
 def table_counts(tables: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     """Row count per (layer, table) plus a grand total row."""
     parts = [df.agg(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from podlens.jobs import catalog, history, ml, oplogs, reports, social, streams, warehouse
+from podlens.jobs import catalog, history, listening, ml, oplogs, reports, social, streams, warehouse
 from podlens.models import features_sql
-from podlens.plans import catalog_sql, oplogs_sql, reports_sql, social_sql, warehouse_sql
+from podlens.plans import catalog_sql, listening_sql, oplogs_sql, reports_sql, social_sql, warehouse_sql
 from tests.oracle import compare, duck
 
 
@@ -61,6 +61,9 @@ for name in ["user_feature_table", "standardized_user_features", "churn_risk",
              "lexicon_sentiment", "heuristic_forecast", "episode_history_features",
              "interaction_matrix", "popular_fallback"]:
     CASES.append((getattr(ml, name), getattr(features_sql, name.upper() + "_SQL")))
+for name in ["podcast_audience_overlap", "podcast_listening_anomalies", "listener_retention_cohorts", "episode_dropoff_curve",
+             "refresh_dashboard_metrics"]:
+    CASES.append((getattr(listening, name), getattr(listening_sql, name.upper() + "_SQL")))
 CASES.append((streams.parse_event_stream, features_sql.PARSE_EVENT_STREAM_SQL))
 
 IDS = [f"{job.__module__.rsplit('.', 1)[-1]}.{job.__name__}" for job, _ in CASES]
