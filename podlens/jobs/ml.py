@@ -12,6 +12,7 @@ from podlens.models import features as ft
 from podlens.models import forecast as fc
 from podlens.models import recommend as rc
 from podlens.models import segmentation as sg
+from podlens.operators import tables
 from podlens.plans import reports as rp
 from podlens.session import path_exists, run_dir, state_dir
 from podlens.sources.tables import Sources
@@ -128,11 +129,11 @@ def assign_segments(spark, source_dir, model_dir: str | None = None):
             raise FileNotFoundError(f"no segment model in {model_dir}")
         _, model, _, profiles = _named(spark, source_dir)
         if model is None:
-            return sg.assign_segments(feats, None, None)
+            return tables.store(sg.assign_segments(feats, None, None), "user_segments")
         model.save(f"{root}/model")
         sg.name_segments(profiles).write.mode("overwrite").parquet(f"{root}/profiles")
-    return sg.assign_segments(feats, sg.SegmentModel.load(spark, f"{root}/model"),
-                              spark.read.parquet(f"{root}/profiles"))
+    return tables.store(sg.assign_segments(feats, sg.SegmentModel.load(spark, f"{root}/model"),
+                                           spark.read.parquet(f"{root}/profiles")), "user_segments")
 
 
 # --- recommendations ------------------------------------------------------------
@@ -330,11 +331,11 @@ def predict_episode_performance(spark, source_dir, model_dir: str | None = None)
     """Score episodes with the saved models; they are trained only where none are saved."""
     root = model_dir or state_dir(spark, "episode_models", source_dir)
     training = _training(spark, source_dir)
-    if not path_exists(spark, root):
+    if not path_exists(spark, f"{root}/_meta/_SUCCESS"):  # saved last: a half-written set doesn't count
         if model_dir:
-            raise FileNotFoundError(f"no episode models in {model_dir}")
+            raise FileNotFoundError(f"no complete episode models in {model_dir}")
         fc.fit_performance(fc.split(training)[0]).save(root, spark)
-    return fc.predict_performance(fc.EpisodeModels.load(spark, root), training)
+    return tables.store(fc.predict_performance(fc.EpisodeModels.load(spark, root), training), "episode_predictions")
 
 
 def explain_predictions(spark, source_dir):

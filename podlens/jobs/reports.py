@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podlens.jobs import AS_OF
 from podlens.jobs.warehouse import models
+from podlens.operators import tables
 from podlens.plans import reports as rp
 from podlens.sources.tables import Sources
 
@@ -88,7 +89,7 @@ def top_scored_episodes(spark, source_dir):
 
 
 def daily_podcast_metrics(spark, source_dir):
-    return rp.daily_podcast_metrics(models(spark, source_dir)["fct_listening_events"])
+    return tables.store(rp.daily_podcast_metrics(models(spark, source_dir)["fct_listening_events"]), "daily_podcast_metrics", ["metric_date"])
 
 
 def episode_metrics(spark, source_dir):
@@ -97,7 +98,8 @@ def episode_metrics(spark, source_dir):
 
 def daily_user_engagement(spark, source_dir):
     src = Sources(spark, source_dir)
-    return rp.daily_user_engagement(src.listening_events, src.rss_episodes)
+    return tables.store(rp.daily_user_engagement(src.listening_events, src.rss_episodes), "daily_user_engagement",
+                        ["activity_date"], ["tenant_id", "user_id"])
 
 
 def listening_sessions(spark, source_dir):

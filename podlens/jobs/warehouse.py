@@ -29,19 +29,19 @@ def stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_podcast_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir)["dim_podcast"]
+    return tables.store(models(spark, source_dir)["dim_podcast"], "dim_podcast")
 
 
 def dim_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir)["dim_episodes"]
+    return tables.store(models(spark, source_dir)["dim_episodes"], "dim_episodes")
 
 
 def fct_listening_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir)["fct_listening_events"]
+    return tables.store(models(spark, source_dir)["fct_listening_events"], "fct_listening_events")
 
 
 def podcast_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir)["podcast_performance"]
+    return tables.store(models(spark, source_dir)["podcast_performance"], "podcast_performance")
 
 
 def load_fact(spark: SparkSession, load: DataFrame, episodes: DataFrame, table: str) -> DataFrame:

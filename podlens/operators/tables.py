@@ -11,8 +11,12 @@ stores and local disks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from podlens.session import run_dir
+
 PREFIX = "v"
 
 
@@ -66,3 +70,18 @@ def write_next(df: DataFrame, root: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def store(rows: DataFrame, name: str, partition_by: Sequence[str] = (),
+          cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Write a job's result as a table in a fresh folder of its name, and return the table.
+
+    A partition with many rows is written by several tasks; ``cluster_by``
+    sorts its files, so that readers can skip parts of them.
+    """
+    path = run_dir(rows.sparkSession, name)
+    out = rows.hint("rebalance", *partition_by) if partition_by else rows
+    if cluster_by:
+        out = out.sortWithinPartitions(*partition_by, *cluster_by)
+    out.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
