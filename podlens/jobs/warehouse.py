@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podlens.jobs import AS_OF
-from podlens.operators import tables
+from podlens.operators import day_tables, tables
+from podlens.operators.incremental import rows_past_mark
+from podlens.plans import refresh
 from podlens.plans import warehouse as wh
 from podlens.session import run_dir
 from podlens.sources.tables import Sources
@@ -48,11 +50,12 @@ def load_fact(spark: SparkSession, load: DataFrame, episodes: DataFrame, table:
     """Merge one load of raw events into the stored event fact and return the fact.
 
     Loads at or below the fact's high-water mark change nothing, so a load may
-    be offered again.
+    be offered again.  Only days that the load touches are written.
     """
-    fact = tables.read_latest(spark, table)
-    tables.write_next(wh.load_fact_incrementally(fact, wh.stage_events(load), episodes), table)
-    return tables.read_latest(spark, table).select(*wh.FACT_COLUMNS)
+    new = rows_past_mark(day_tables.read(spark, table), wh.stage_events(load), "ingestion_timestamp")
+    refresh.merge_events(new, episodes, table)
+    fact = day_tables.read(spark, table)
+    return wh.build_fact_rows(new.limit(0), episodes) if fact is None else fact.select(*wh.FACT_COLUMNS)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, as_of: str = AS_OF,

@@ -1,52 +1,25 @@
-"""Stored rollups kept current by recomputing only the periods new loads touch."""
+"""The stored daily rollup, computed anew only for days whose events changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from podlens.operators import day_tables
+from podlens.operators.day_tables import DAY, day_of
 from podlens.plans import reports as rp
-from podlens.plans import warehouse as wh
 
 
-def touched_days(loaded_events: DataFrame, new_events: DataFrame) -> DataFrame:
-    """UTC days whose daily figures can change: days of the new rows, plus the days
-    of earlier copies of the same event ids (a re-sent event may move days)."""
-    new_days = new_events.where(F.col("event_timestamp").isNotNull()).select(
-        F.to_date("event_timestamp").alias("metric_date"))
-    ids = new_events.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    old_days = loaded_events.join(ids, "event_id", "left_semi").where(
-        F.col("event_timestamp").isNotNull()).select(F.to_date("event_timestamp").alias("metric_date"))
-    return new_days.unionByName(old_days).distinct()
+def refresh_daily_rollup(spark: SparkSession, fact: str, root: str) -> list[str]:
+    """Bring the daily podcast metrics below ``root`` up to date with the stored fact; returns the days computed.
 
-
-def daily_rollup_rows(loaded_events: DataFrame, episodes_dim: DataFrame) -> DataFrame:
-    """Daily podcast metrics over every event loaded so far."""
-    fact = wh.fct_listening_events(wh.stage_events(loaded_events), episodes_dim)
-    return rp.daily_podcast_metrics(fact)
-
-
-def write_daily_rollup(rows: DataFrame, path: str) -> None:
-    """Replace the given days of the stored rollup (partitioned by metric_date)."""
-    (rows.hint("rebalance", "metric_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(path))
-
-
-def refresh_daily_rollup(path: str, loaded_events: DataFrame, new_events: DataFrame,
-                         episodes_dim: DataFrame) -> None:
-    """Recompute, from all loaded events, only the days the new rows touch.
-
-    ``loaded_events`` includes ``new_events``.  Days outside the touched set
-    keep their stored rows; with no new rows nothing is written.
+    Only the fact's days that were written since the last refresh are read.  A
+    day that all its events have left loses its figures.
     """
-    days = touched_days(loaded_events, new_events)
-    rows = daily_rollup_rows(loaded_events, episodes_dim).join(days, "metric_date", "left_semi")
-    if rows.isEmpty():
-        return
-    write_daily_rollup(rows, path)
+    return day_tables.follow(spark, fact, root,
+                             lambda events: rp.daily_podcast_metrics(events).withColumn(DAY, day_of("metric_date")))
 
 
-def read_daily_rollup(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        "metric_date", "podcast_id", "total_events", "unique_listeners", "avg_completion_rate",
-        "avg_engagement_score", "listening_minutes")
+def read_daily_rollup(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored metrics, or None before the first events."""
+    rows = day_tables.read(spark, root)
+    return None if rows is None else rows.drop(DAY)

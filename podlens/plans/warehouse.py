@@ -27,7 +27,6 @@ from podlens.functions.scores import engagement_score, platform_weight_decimal
 from podlens.functions.text import extract_or_null, surrogate_key, trim_ws
 from podlens.operators.core import exact_avg, latest_per_key
 from podlens.operators.history import replay_history
-from podlens.operators.incremental import incremental_upsert
 
 # Rows ingested before this instant are ignored by the staging models.
 DEFAULT_START = "2020-01-01 00:00:00"
@@ -131,7 +130,7 @@ def stage_events(events: DataFrame, start: str = DEFAULT_START) -> DataFrame:
     )
 
 
-def _source_rank(c: str) -> Column:
+def source_rank(c: str) -> Column:
     """Higher is preferred: rss, then spotify, then apple, then anything else."""
     col = F.col(c)
     n = len(SOURCE_PRIORITY)
@@ -143,7 +142,7 @@ def _source_rank(c: str) -> Column:
 
 def latest_podcast_rows(staged: DataFrame, keys: tuple[str, ...] = ("podcast_id",)) -> DataFrame:
     """Newest staged row per key; equal times prefer rss, spotify, apple."""
-    ranked = staged.withColumn("_source_rank", _source_rank("source_type"))
+    ranked = staged.withColumn("_source_rank", source_rank("source_type"))
     latest = latest_per_key(ranked, list(keys), ["ingestion_timestamp", "_source_rank"])
     return latest.drop("_source_rank")
 
@@ -172,14 +171,18 @@ def duration_bucket(seconds: str | Column) -> Column:
 
 def dim_episodes(staged_episodes: DataFrame, podcasts: DataFrame) -> DataFrame:
     """Episode dimension: newest staged row per episode plus podcast attributes."""
-    latest = latest_per_key(staged_episodes, ["episode_id"], ["ingestion_timestamp"])
+    return describe_episodes(latest_per_key(staged_episodes, ["episode_id"], ["ingestion_timestamp"]), podcasts)
+
+
+def describe_episodes(latest: DataFrame, podcasts: DataFrame, *more: str) -> DataFrame:
+    """Dimension rows, and ``more`` columns, of one staged row per episode."""
     pods = podcasts.select("podcast_id", "podcast_title", "category", "author")
     return latest.join(pods, "podcast_id", "left").select(
         "episode_key", "episode_id", "podcast_id", "episode_title", "episode_description",
         "duration_seconds", "duration_minutes",
         duration_bucket("duration_seconds").alias("duration_category"),
         "episode_number", "published_date", "audio_url",
-        "podcast_title", "category", "author",
+        "podcast_title", "category", "author", *more,
     )
 
 
@@ -297,10 +300,3 @@ def podcast_snapshot(staged: DataFrame, history: DataFrame | None = None) -> Dat
     """Snapshot history: versions change with title, category, author, episodes or explicit."""
     return replay_history(podcast_loads(staged), "podcast_id", "ingestion_timestamp",
                           SNAPSHOT_TRACKED, SNAPSHOT_COLUMNS, history, with_change_type=False)
-
-
-def load_fact_incrementally(target: DataFrame | None, staged_events: DataFrame,
-                            episodes: DataFrame) -> DataFrame:
-    """The event fact after one incremental load of staged events."""
-    return incremental_upsert(target, staged_events, "event_id", "ingestion_timestamp",
-                              build=lambda rows: build_fact_rows(rows, episodes))
