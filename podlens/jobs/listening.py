@@ -10,6 +10,7 @@ from podlens.jobs.warehouse import models
 from podlens.models import churn
 from podlens.plans import dashboard
 from podlens.plans import listening as ls
+from podlens.plans import warehouse as wh
 from podlens.session import run_dir, state_dir
 from podlens.sources.tables import Sources
 
@@ -46,6 +47,17 @@ def episode_dropoff_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return ls.episode_dropoff_curve(_fact(spark, source_dir))
 
 
+def category_listening_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = wh.podcast_history_scd2(wh.stage_podcasts(Sources(spark, source_dir).rss_feeds))
+    return ls.category_listening_history(_fact(spark, source_dir), history)
+
+
+def mention_listening_impact(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    built = models(spark, source_dir)
+    return ls.mention_listening_impact(built["fct_listening_events"], built["dim_podcast"],
+                                       Sources(spark, source_dir).social_mentions, _time(as_of))
+
+
 def refresh_dashboard_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Bring the folder's stored dashboard table up to date and return it."""
     return dashboard.refresh_dashboard(spark, Sources(spark, source_dir).listening_events, state_dir(spark, "dashboard", source_dir), as_of)

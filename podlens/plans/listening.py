@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podlens.functions.text import slug
 from podlens.operators.core import top_n_per_group
 
 BASELINE_DAYS = 28
 TENTHS = range(1, 11)
+#: Days and greatest lag over which mentions are compared with listening.
+IMPACT_DAYS = 90
+MAX_LAG = 7
 #: A listener's podcasts are paired in portions of this size.
 PORTION = 200
 
@@ -111,3 +115,66 @@ def episode_dropoff_curve(fact: DataFrame) -> DataFrame:
     curve = F.array(*(F.struct(F.lit(t).alias("tenth"), F.col(f"at_{t}").alias("still_listening")) for t in TENTHS))
     return episodes.select("episode_id", "plays", F.inline(curve)).select(
         "episode_id", "tenth", "plays", "still_listening", (F.col("still_listening") / F.col("plays")).alias("listening_share"))
+
+
+def category_listening_history(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly listening per category, as podcasts were categorised when people listened.
+
+    Each podcast brings its versions as one sorted array, so an event meets one
+    row however often its feed changed.  Events before the first version take
+    that version's category; podcasts without any are counted under NULL.
+    """
+    versions = history.groupBy("podcast_id").agg(F.array_sort(F.collect_list(F.struct("valid_from", "category"))).alias("versions"))
+    heard = fact.where("podcast_id is not null and event_timestamp is not null").select(
+        "podcast_id", "user_id", "event_timestamp", "completion_fraction").join(versions, "podcast_id", "left")
+    begun = F.filter("versions", lambda v: v["valid_from"] <= F.col("event_timestamp"))
+    then = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at("versions", F.lit(1)))["category"]
+    today = F.try_element_at("versions", F.lit(-1))["category"]
+    rows = heard.select(F.to_date(F.date_trunc("month", "event_timestamp")).alias("month"), then.alias("category"), "podcast_id",
+                        "user_id", "completion_fraction", (~then.eqNullSafe(today)).alias("moved"))
+    # Each listener of a podcast once, before the distinct counts copy their rows.
+    listeners = rows.groupBy("month", "category", "podcast_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("completion_fraction").alias("completion"),
+        F.count("completion_fraction").alias("n_completion"), F.count_if("moved").alias("moved"))
+    return listeners.groupBy("month", "category").agg(
+        F.sum("n").alias("total_events"), F.count_distinct("user_id").alias("unique_listeners"),
+        F.count_distinct("podcast_id").alias("podcasts"),
+        F.try_divide(F.sum("completion"), F.sum("n_completion")).alias("avg_completion_rate"), F.sum("moved").alias("moved_events"))
+
+
+def mention_listening_impact(fact: DataFrame, podcasts: DataFrame, mentions: DataFrame, as_of: Column) -> DataFrame:
+    """Whether a podcast's daily listening moves with its mentions, on the same day and up to a week later.
+
+    Both sides are counted per day first.  A podcast then holds two arrays of
+    ``IMPACT_DAYS`` counts, from which all lags are computed without a shuffle.
+    """
+    start = F.date_sub(F.to_date(as_of), IMPACT_DAYS)
+
+    def daily(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
+        day = F.date_diff(F.to_date(time), start)
+        counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key), day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+        inside = counts.where((F.col("day") >= 0) & (F.col("day") < IMPACT_DAYS))
+        by_day = inside.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day"))
+        return by_day.select(key, F.transform(F.sequence(F.lit(0), F.lit(IMPACT_DAYS - 1)), lambda d: F.coalesce(
+            F.try_element_at("by_day", d), F.lit(0).cast("bigint"))).alias(name))
+
+    named = podcasts.select("podcast_id", slug("podcast_title").alias("slug"))
+    known = mentions.select("mention_id", F.col("podcast_id").alias("slug"), "mention_timestamp").dropDuplicates(["mention_id"])
+    both = named.join(daily(known, "slug", "mention_timestamp", "mentioned"), "slug").join(
+        daily(fact, "podcast_id", "event_timestamp", "heard"), "podcast_id")
+    lag, n = F.col("lag_days"), IMPACT_DAYS - F.col("lag_days")
+    pairs = both.select("podcast_id", F.explode(F.sequence(F.lit(0), F.lit(MAX_LAG))).alias("lag_days"), "mentioned", "heard").select(
+        "podcast_id", "lag_days", F.slice("mentioned", F.lit(1), n).alias("x"), F.slice("heard", lag + 1, n).alias("y"))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    def spread(a: str, b: str) -> Column:
+        """n times the sum of products, less the product of sums: whole numbers up to 2^53."""
+        products = F.aggregate(F.zip_with(a, b, lambda u, v: u.cast("double") * v), F.lit(0.0), lambda s, p: s + p)
+        return n * products - total(F.col(a)).cast("double") * total(F.col(b))
+
+    varies = (F.array_min("x") < F.array_max("x")) & (F.array_min("y") < F.array_max("y"))
+    correlation = spread("x", "y") / (F.sqrt(spread("x", "x")) * F.sqrt(spread("y", "y")))
+    return pairs.select("podcast_id", "lag_days", total(F.col("x")).alias("mentions"), total(F.col("y")).alias("events"),
+                        F.when(varies, F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation)), 6)).alias("correlation"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the listening analyses and the dashboard table."""
 
-from podlens.plans.warehouse_sql import with_warehouse
+from podlens.plans.warehouse_sql import PODCAST_HISTORY_SCD2_SQL, with_warehouse
 
 _AS_OF = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
 
@@ -71,3 +71,33 @@ both_windows AS (SELECT coalesce(n.tenant_id, b.tenant_id) AS tenant_id, n.total
 {_ROW.format(name="total_events", now=_COUNT.format("n1"), before=_COUNT.format("b1"), as_of=_AS_OF)} UNION ALL
 {_ROW.format(name="unique_users", now=_COUNT.format("n2"), before=_COUNT.format("b2"), as_of=_AS_OF)} UNION ALL
 {_ROW.format(name="average_completion", now="n3", before="b3", as_of=_AS_OF)}"""
+
+CATEGORY_LISTENING_HISTORY_SQL = with_warehouse(f"""
+, versions AS (SELECT *, row_number() OVER (PARTITION BY podcast_id ORDER BY valid_from) AS number FROM ({PODCAST_HISTORY_SCD2_SQL})),
+heard AS (SELECT f.*, v.category, v.category IS DISTINCT FROM o.category AS moved FROM fct_listening_events f
+          LEFT JOIN versions v ON v.podcast_id = f.podcast_id AND (f.event_timestamp >= v.valid_from OR v.number = 1)
+                               AND (f.event_timestamp < v.valid_to OR v.valid_to IS NULL)
+          LEFT JOIN versions o ON o.podcast_id = f.podcast_id AND o.valid_to IS NULL
+          WHERE f.podcast_id IS NOT NULL AND f.event_timestamp IS NOT NULL)
+SELECT CAST(date_trunc('month', event_timestamp) AS DATE) AS month, category, count(*) AS total_events,
+       count(DISTINCT user_id) AS unique_listeners, count(DISTINCT podcast_id) AS podcasts,
+       avg(completion_fraction) AS avg_completion_rate, count_if(moved) AS moved_events
+FROM heard GROUP BY ALL""")
+
+MENTION_LISTENING_IMPACT_SQL = with_warehouse("""
+, days AS (SELECT CAST(unnest(range(0, 90)) AS INTEGER) AS d),
+lags AS (SELECT CAST(unnest(range(0, 8)) AS INTEGER) AS lag_days),
+mentioned AS (SELECT p.podcast_id, CAST(m.mention_timestamp AS DATE) - DATE '2024-01-02' AS d, count(*) AS n
+              FROM (SELECT DISTINCT ON (mention_id) * FROM social_mentions) m
+              JOIN dim_podcast p ON replace(lower(p.podcast_title), ' ', '_') = m.podcast_id
+              WHERE CAST(m.mention_timestamp AS DATE) BETWEEN DATE '2024-01-02' AND DATE '2024-03-31' GROUP BY ALL),
+listened AS (SELECT podcast_id, CAST(event_timestamp AS DATE) - DATE '2024-01-02' AS d, count(*) AS n FROM fct_listening_events
+             WHERE podcast_id IS NOT NULL AND CAST(event_timestamp AS DATE) BETWEEN DATE '2024-01-02' AND DATE '2024-03-31' GROUP BY ALL),
+pairs AS (SELECT p.podcast_id, lag_days, coalesce(m.n, 0) AS x, coalesce(e.n, 0) AS y
+          FROM (SELECT podcast_id FROM mentioned INTERSECT SELECT podcast_id FROM listened) p CROSS JOIN lags CROSS JOIN days
+          LEFT JOIN mentioned m ON m.podcast_id = p.podcast_id AND m.d = days.d
+          LEFT JOIN listened e ON e.podcast_id = p.podcast_id AND e.d = days.d + lag_days
+          WHERE days.d + lag_days < 90)
+SELECT podcast_id, lag_days, CAST(sum(x) AS BIGINT) AS mentions, CAST(sum(y) AS BIGINT) AS events,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 6) END AS correlation
+FROM pairs GROUP BY ALL""")

@@ -89,3 +89,28 @@ def test_listeners_of_many_podcasts_are_counted_once(spark, monkeypatch, portion
     found = ls.podcast_audience_overlap(spark.createDataFrame(rows, "user_id string, podcast_id string")).collect()
     assert len(found) == 200
     assert [(r.other_podcast_id, r.shared_listeners, r.overlap) for r in found if r.podcast_id == "p00"][0] == ("p01", 2, 2 / 3)
+
+
+def test_events_keep_the_category_of_their_time(spark):
+    day = dt.datetime(2024, 1, 10)
+    history = spark.createDataFrame([("a", day, "Tech"), ("a", day + dt.timedelta(5), "Arts")],
+                                    "podcast_id string, valid_from timestamp, category string")
+    events = [("a", "u1", day - dt.timedelta(3), 0.2), ("a", "u1", day + dt.timedelta(1), None), ("a", "u2", day + dt.timedelta(5), 0.6),
+              ("b", None, day, 1.0), (None, "u3", day, 1.0), ("a", "u3", None, 1.0)]
+    fact = spark.createDataFrame(events, "podcast_id string, user_id string, event_timestamp timestamp, completion_fraction double")
+    found = {r.category: tuple(r)[2:] for r in ls.category_listening_history(fact, history).collect()}
+    assert found == {"Tech": (2, 1, 1, 0.2, 2), "Arts": (1, 1, 1, 0.6, 0), None: (1, 0, 1, 1.0, 0)}
+
+
+def test_listening_that_follows_mentions_a_day_later(spark):
+    """Mentions and events are made up for the test."""
+    start, mentions, events = dt.datetime(2024, 1, 2), [], []
+    for d in range(90):
+        mentions += [(f"m{d}-{i}", "my_show", start + dt.timedelta(d)) for i in range(d * 7 % 5)]
+        events += [("p", start + dt.timedelta(d + 1, 60))] * (2 * (d * 7 % 5) + 1)
+    podcasts = spark.createDataFrame([("p", "My Show"), ("q", "Other")], "podcast_id string, podcast_title string")
+    told = spark.createDataFrame(mentions + mentions[:9], "mention_id string, podcast_id string, mention_timestamp timestamp")
+    fact = spark.createDataFrame(events, "podcast_id string, event_timestamp timestamp")
+    found = {r.lag_days: r for r in ls.mention_listening_impact(fact, podcasts, told, F.lit("2024-04-01").cast("timestamp")).collect()}
+    assert sorted(found) == list(range(8)) and found[1].correlation == 1.0 and found[0].correlation < 0.9
+    assert found[0].mentions == len(mentions)

@@ -62,7 +62,7 @@ for name in ["user_feature_table", "standardized_user_features", "churn_risk",
              "interaction_matrix", "popular_fallback"]:
     CASES.append((getattr(ml, name), getattr(features_sql, name.upper() + "_SQL")))
 for name in ["podcast_audience_overlap", "podcast_listening_anomalies", "listener_retention_cohorts", "episode_dropoff_curve",
-             "refresh_dashboard_metrics"]:
+             "refresh_dashboard_metrics", "category_listening_history", "mention_listening_impact"]:
     CASES.append((getattr(listening, name), getattr(listening_sql, name.upper() + "_SQL")))
 CASES.append((streams.parse_event_stream, features_sql.PARSE_EVENT_STREAM_SQL))
 
