@@ -1,70 +1,49 @@
-"""Exact, linearly interpolated percentiles per group without holding a group in memory.
-
-Spark's ``percentile`` keeps a map of every distinct value of a group, which
-grows with the data of a hot group.  Here a first pass builds a fixed-size
-quantile sketch per group (``percentile_approx``) and reads, for each wanted
-percentile, a bracket of values just below and above it; the sketch's rank
-guarantee puts the exact target ranks inside the bracket.  The second pass
-counts the values under the bracket and collects only the values inside it
-(a few per ten thousand rows), so the exact order statistics are found by
-sorting a small array.  Groups smaller than ``SMALL_GROUP`` values simply
-collect all of them (the bracket's margin covers the interpolation
-neighbours only from ``accuracy`` values on).  q-percentiles use position
-q*(n-1) with linear interpolation between neighbouring values.
+"""Exact, linearly interpolated percentiles per group, by one method for every size.
+
+Equal values are counted first, so ties cost one row however many there are.  A
+sketch of the distinct values then cuts each group into ``BINS`` ranges of
+similar length, whose counts tell which range holds a wanted rank.  Only the
+values of such ranges are sorted and counted up to that rank.  No row and no
+sort holds a whole group.  A percentile q lies at position q*(n-1), between the
+values at the ranks around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-MARGIN = 3
-SMALL_GROUP = 4 * ACCURACY
+BINS = 100
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
-                      names: Sequence[str], accuracy: int = ACCURACY) -> DataFrame:
+                      names: Sequence[str]) -> DataFrame:
     """Columns ``keys``, ``n`` (non-NULL values) and one column per q in ``names``."""
-    whole = not keys
-    if whole:
-        df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    eps = MARGIN / accuracy
-    probes = []
-    for q in qs:
-        probes += [max(0.0, q - eps), min(1.0, q + eps)]
-    sketch = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_probe"))
-    renamed = sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", "_probe")
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    joined = rows.join(renamed, cond)
-    aggs = []
-    small = F.col("_n") < F.lit(SMALL_GROUP)
-    for i, _ in enumerate(qs):
-        lo, hi = F.col("_probe")[2 * i], F.col("_probe")[2 * i + 1]
-        v = F.col("_v")
-        aggs += [F.count_if(~small & (v < lo)).alias(f"_below{i}"),
-                 F.collect_list(F.when(small | ((v >= lo) & (v <= hi)), v)).alias(f"_bracket{i}")]
-    grouped = joined.groupBy(*[f"_k_{k}" for k in keys], "_n").agg(*aggs)
-
-    def at(i: int, pos: Column) -> Column:
-        arr = F.array_sort(F.col(f"_bracket{i}"))
-        index = (pos - F.col(f"_below{i}") + 1).cast("int")
-        return F.when(index >= 1, F.try_element_at(arr, F.greatest(index, F.lit(1))))
-
-    out = []
-    for i, (q, name) in enumerate(zip(qs, names)):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        k0, k1 = F.floor(pos), F.ceil(pos)
-        x0, x1 = at(i, k0), at(i, k1)
-        out.append((x0 + (x1 - x0) * (pos - k0)).alias(name))
-    result = grouped.select(*[F.col(f"_k_{k}").alias(k) for k in keys],
-                            F.col("_n").alias("n"), *out)
-    return result.drop("_all") if whole else result
+    group = F.struct(F.lit(0).alias("_all"), *keys)  # never NULL itself, so groups with NULL keys can be joined
+    counted = df.where(F.col(value).isNotNull()).groupBy(group.alias("g"), F.col(value).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    cuts = counted.groupBy("g").agg(F.sum("c").alias("n"), F.percentile_approx("v", [i / BINS for i in range(1, BINS)]).alias("cuts"))
+
+    def ranks(q: float) -> tuple[Column, Column]:
+        position = F.lit(q) * (F.col("n") - 1)
+        return F.floor(position), F.ceil(position)
+
+    ranges = counted.join(cuts, "g").groupBy("g", "n", F.size(F.filter("cuts", lambda cut: cut < F.col("v")))).agg(
+        F.sum("c").alias("inside"), F.min("v").alias("low"), F.max("v").alias("high"))
+    upto = F.sum("inside").over(Window.partitionBy("g").orderBy("low"))
+    wanted = ranges.withColumn("below", upto - F.col("inside")).withColumn(
+        "rank", F.explode(F.array_distinct(F.array(*(rank for q in qs for rank in ranks(q)))))).where(
+        (F.col("below") <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("inside")))
+    near = counted.join(wanted, "g").where(F.col("v").between(F.col("low"), F.col("high")))
+    counted_up = F.col("below") + F.sum("c").over(Window.partitionBy("g", "rank").orderBy("v"))
+    found = near.withColumn("upto", counted_up).where((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("c") <= F.col("rank")))
+    at = found.groupBy("g", "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
+
+    def percentile(q: float) -> Column:
+        first, second = ranks(q)
+        low, high = F.try_element_at("at", first), F.try_element_at("at", second)
+        return low + (high - low) * (F.lit(q) * (F.col("n") - 1) - first)
+
+    return at.select(*(F.col("g")[k].alias(k) for k in keys), "n", *(percentile(q).alias(name) for q, name in zip(qs, names)))
