@@ -164,3 +164,19 @@ def test_missing_episode_number_counts_as_a_premiere(spark, sf001):
 def test_tfidf_keeps_the_most_frequent_terms(spark, sf0001):
     sizes = {len(r.tfidf) for r in jobs_ml.episode_tfidf(spark, sf0001, terms=5).collect()}
     assert sizes == {5}
+
+
+def test_content_training_counts_listens_per_podcast(spark):
+    """Made-up listens: many per podcast, yet training sees two weighted rows of each."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    feats = spark.createDataFrame([(f"p{i}", Vectors.dense(i / 5, (i * 3 % 5) / 5)) for i in range(5)],
+                                  ["podcast_id", "features"])
+    listens = [(f"p{i}", 0.9 if j % 7 < i + 1 else 0.1) for i in range(5) for j in range(20 + 30 * i)]
+    inter = spark.createDataFrame(listens, "podcast_id string, rating double")
+    model = rc.fit_content(inter, feats)
+    assert model.summary.predictions.count() <= 2 * 5
+    each = inter.join(feats, "podcast_id").withColumn("label", (F.col("rating") > 0.5).cast("double"))
+    whole = LogisticRegression(maxIter=50, regParam=0.01).fit(each)
+    assert list(model.coefficients) == pytest.approx(list(whole.coefficients), rel=1e-3)
+    assert model.intercept == pytest.approx(whole.intercept, rel=1e-3)
