@@ -180,3 +180,30 @@ def test_content_training_counts_listens_per_podcast(spark):
     whole = LogisticRegression(maxIter=50, regParam=0.01).fit(each)
     assert list(model.coefficients) == pytest.approx(list(whole.coefficients), rel=1e-3)
     assert model.intercept == pytest.approx(whole.intercept, rel=1e-3)
+
+
+def test_several_segment_counts_are_trained_together(spark, monkeypatch):
+    data = sg.assemble(_planted(spark)).select("user_id", "features").cache()
+    passes, one = [], sg._pass
+    monkeypatch.setattr(sg, "_pass", lambda *a: passes.append(1) or one(*a))
+    fitted = sg.fit_best(data, [2, 3, 4], restarts=4)
+    assert len(passes) <= 3 + sg.MAX_ITERATIONS
+    assert [len(model.clusterCenters()) for model, _ in fitted] == [2, 3, 4]
+    for model, inertia in fitted:
+        centres = model.clusterCenters()
+        groups = {}
+        for r in model.transform(data).collect():
+            groups.setdefault(r.segment, []).append(r.features.toArray())
+        for segment, members in groups.items():
+            assert sum(members) / len(members) == pytest.approx(centres[segment], abs=1e-9)
+        assert inertia == pytest.approx(sum(((m - centres[s]) ** 2).sum() for s, ms in groups.items() for m in ms), abs=1e-6)
+    data.unpersist()
+
+
+def test_equal_users_need_no_second_centre(spark):
+    data = sg.assemble(spark.createDataFrame([("u", *[0.5] * len(sg.USER_FEATURES))] * 12,
+                                             _planted(spark, n_per=1).schema)).cache()
+    (model, inertia), = sg.fit_best(data, [3], restarts=2)
+    assert len(model.clusterCenters()) >= 1 and inertia == pytest.approx(0, abs=1e-9)
+    assert {r.segment for r in model.transform(data).collect()} == {0}
+    data.unpersist()
