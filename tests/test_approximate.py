@@ -39,3 +39,13 @@ def test_approx_percentiles_are_group_values_with_close_ranks(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_sketches_of_few_listeners_are_small(spark):
+    """One listener for each of many episodes: their sketches take far less than full registers."""
+    from podlens.plans import reports as plans
+    events = spark.range(100).selectExpr("concat('u', id) user_id", "concat('e', id) episode_id", "timestamp'2024-01-01' event_timestamp")
+    counts = plans.approx_daily_listeners(events)
+    assert {r.approx_listeners for r in counts.collect()} == {1}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
