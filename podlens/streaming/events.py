@@ -140,16 +140,16 @@ def windowed_episode_metrics(parsed: DataFrame, window: str = WINDOW,
 
 
 def approx_window_listeners(parsed: DataFrame, window: str = WINDOW, watermark: str = WATERMARK,
-                            rsd: float = 0.02) -> DataFrame:
+                            precision: int = 12) -> DataFrame:
     """Approximate distinct listeners per episode, platform and window.
 
-    Each group keeps a HyperLogLog sketch of fixed size (4,096 registers at
-    the default 2% relative deviation, about 3 KB of state) however many
-    listeners a window has; small counts are estimated almost exactly.
+    Each group keeps a HyperLogLog sketch that grows with its listeners up to
+    2^precision registers, however many listeners a window has; small counts
+    are estimated almost exactly.
     """
     valid = parsed.where(F.col("is_valid")).withWatermark("event_timestamp", watermark)
     grouped = valid.groupBy(F.window("event_timestamp", window), "episode_id", "platform").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_listeners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).alias("approx_listeners"))
     return grouped.select(F.col("window.start").alias("window_start"), "episode_id", "platform",
                           "approx_listeners")
 
