@@ -200,6 +200,15 @@ def test_several_segment_counts_are_trained_together(spark, monkeypatch):
     data.unpersist()
 
 
+def test_the_model_of_the_chosen_segment_count_is_trained_once(spark, monkeypatch):
+    feats, trained, one = _planted(spark), [], sg.fit_best
+    monkeypatch.setattr(sg, "fit_best", lambda data, ks, *a: trained.extend(ks) or one(data, ks, *a))
+    model = sg.fit_segments(feats, restarts=4)
+    assert trained == list(range(2, sg.MAX_K + 1))
+    chosen = sg.choose_k(ft.standardize(feats), restarts=4).where("chosen").first()["k"]
+    assert len(model.kmeans.clusterCenters()) == chosen == 3
+
+
 def test_equal_users_need_no_second_centre(spark):
     data = sg.assemble(spark.createDataFrame([("u", *[0.5] * len(sg.USER_FEATURES))] * 12,
                                              _planted(spark, n_per=1).schema)).cache()
