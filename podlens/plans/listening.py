@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podlens.functions.text import slug
+from podlens.models.features import dense_index
+from podlens.operators import tables
 from podlens.operators.core import top_n_per_group
 
 BASELINE_DAYS = 28
@@ -24,23 +26,27 @@ def podcast_audience_overlap(fact: DataFrame, n: int = 10) -> DataFrame:
     podcasts.  Pairs are counted listener by listener.  A listener of very
     many podcasts has a great many pairs, so each of them is cut into portions
     that go to different tasks, and tasks add up their own pairs first.
+    Pairs are by far the most rows, so they hold podcasts' numbers in the order
+    of their ids, and carry both audiences' sizes instead of being joined to them.
     """
-    heard = fact.where("user_id is not null and podcast_id is not null").select("user_id", "podcast_id").distinct()
-    audience = heard.groupBy("podcast_id").agg(F.count(F.lit(1)).alias("listeners"))
+    heard = tables.store(fact.where("user_id is not null and podcast_id is not null").select(
+        "user_id", "podcast_id").distinct(), "podcast_audiences")
+    numbers = tables.store(dense_index(heard, "podcast_id", "podcast"), "podcast_numbers")
+    audience = heard.groupBy("podcast_id").agg(F.count(F.lit(1)).alias("listeners")).join(numbers, "podcast_id").drop("podcast_id")
     portions = heard.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / PORTION).alias("portions"))
-    heard = heard.join(portions, "user_id")
-    one = heard.select("user_id", "podcast_id", F.pmod(F.xxhash64("podcast_id"), "portions").alias("portion"))
-    each = heard.select("user_id", F.col("podcast_id").alias("other_podcast_id"),
-                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1)).alias("portion"))
-    shared = one.join(each, ["user_id", "portion"]).where("podcast_id < other_podcast_id").groupBy(
-        "podcast_id", "other_podcast_id").agg(F.count(F.lit(1)).alias("shared_listeners"))
-    sizes = shared.join(audience, "podcast_id").join(
-        audience.select(F.col("podcast_id").alias("other_podcast_id"), F.col("listeners").alias("others")), "other_podcast_id")
+    numbered = heard.join(numbers, "podcast_id").join(audience, "podcast").join(portions, "user_id")
+    one = numbered.select("user_id", "podcast", "listeners", F.pmod(F.xxhash64("podcast"), "portions").alias("portion"))
+    each = numbered.select("user_id", F.col("podcast").alias("other"), F.col("listeners").alias("others"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1)).alias("portion"))
+    shared = one.join(each, ["user_id", "portion"]).where("podcast < other").groupBy(
+        "podcast", "other", "listeners", "others").agg(F.count(F.lit(1)).alias("shared_listeners"))
     overlap = F.col("shared_listeners") / (F.col("listeners") + F.col("others") - F.col("shared_listeners"))
-    pair = sizes.select("podcast_id", "other_podcast_id", "shared_listeners", overlap.alias("overlap"))
-    both = pair.unionByName(pair.select(F.col("other_podcast_id").alias("podcast_id"), F.col("podcast_id").alias("other_podcast_id"),
-                                        "shared_listeners", "overlap"))
-    return top_n_per_group(both, ["podcast_id"], [F.desc("overlap"), F.asc("other_podcast_id")], n).select(
+    sides = F.array(F.struct("podcast", "other"), F.struct(F.col("other").alias("podcast"), F.col("podcast").alias("other")))
+    both = shared.select(F.explode(sides).alias("pair"), "shared_listeners", overlap.alias("overlap")).select(
+        "pair.*", "shared_listeners", "overlap")
+    best = top_n_per_group(both, ["podcast"], [F.desc("overlap"), F.asc("other")], n)
+    return best.join(numbers, "podcast").join(
+        numbers.select(F.col("podcast").alias("other"), F.col("podcast_id").alias("other_podcast_id")), "other").select(
         "podcast_id", "rank", "other_podcast_id", "shared_listeners", "overlap")
 
 

@@ -114,3 +114,14 @@ def test_listening_that_follows_mentions_a_day_later(spark):
     found = {r.lag_days: r for r in ls.mention_listening_impact(fact, podcasts, told, F.lit("2024-04-01").cast("timestamp")).collect()}
     assert sorted(found) == list(range(8)) and found[1].correlation == 1.0 and found[0].correlation < 0.9
     assert found[0].mentions == len(mentions)
+
+
+def test_pairs_of_podcasts_hold_numbers_only(spark, monkeypatch):
+    pairs, one = [], ls.top_n_per_group
+    monkeypatch.setattr(ls, "top_n_per_group", lambda rows, *a: pairs.append(rows) or one(rows, *a))
+    rows = [(user, podcast) for user in ("u1", "u2") for podcast in ("pa", "pb", "pc")] + [("u3", "pa"), ("u3", None), (None, "pb")]
+    found = ls.podcast_audience_overlap(spark.createDataFrame(rows * 2, "user_id string, podcast_id string")).collect()
+    assert "string" not in dict(pairs[0].dtypes).values()
+    assert sorted(map(tuple, found)) == [
+        ("pa", 1, "pb", 2, 2 / 3), ("pa", 2, "pc", 2, 2 / 3), ("pb", 1, "pc", 2, 1.0), ("pb", 2, "pa", 2, 2 / 3),
+        ("pc", 1, "pb", 2, 1.0), ("pc", 2, "pa", 2, 2 / 3)]
