@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podlens.operators import day_tables
-from podlens.operators.core import latest_per_key
+from podlens.operators.core import broadcast_few, latest_per_key
 from podlens.operators.day_tables import DAY, day_of
 from podlens.plans import warehouse as wh
 
@@ -66,16 +66,18 @@ def merge_events(staged: DataFrame, episodes: DataFrame, root: str, changed: Dat
     joined to their episode again.
     """
     spark = staged.sparkSession
-    new = wh.latest_events(staged.select(EVENT_COLUMNS)).persist()
+    new = wh.find_latest_events(staged.select(EVENT_COLUMNS)).persist()
+    known = None
     try:
         fact = day_tables.read(spark, root)
         if fact is None:
             touched, fresh = new.select(day_of("event_timestamp").alias(DAY)), new
         else:
             known = fact.select("event_id", F.col("ingestion_timestamp").alias("__stored"), DAY).join(
-                new.select("event_id", "ingestion_timestamp"), "event_id")
+                new.select("event_id", "ingestion_timestamp"), "event_id").persist()
             older = F.col("__stored") < F.col("ingestion_timestamp")
-            fresh = new.join(known.where(~older), "event_id", "left_anti")
+            replaced, kept = (broadcast_few(known.where(which).select("event_id")) for which in (older, ~older))
+            fresh = new.join(kept, "event_id", "left_anti")
             touched = fresh.select(day_of("event_timestamp").alias(DAY)).union(known.where(older).select(DAY))
             if changed is not None:
                 touched = touched.union(fact.join(changed, "episode_id", "left_semi").select(DAY))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from podlens.operators import tables
-from podlens.operators.incremental import incremental_upsert
+from podlens.operators.core import broadcast_few, latest_per_key
+from podlens.operators.incremental import incremental_upsert, latest_copies
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -43,3 +46,27 @@ def test_versioned_tables_write_next_and_read_latest(spark, tmp_path):
     tables.write_next(spark.createDataFrame([(2,)], "x int"), root)
     assert tables.versions(spark, root) == [1, 2]
     assert [r.x for r in tables.read_latest(spark, root).collect()] == [2]
+
+
+def test_latest_copies_moves_only_repeated_keys(spark):
+    rows = spark.range(0, 4000, 1, 4).select(
+        F.when(F.col("id") % 100 < 98, F.col("id")).otherwise(F.col("id") % 7).cast("string").alias("key"),
+        F.col("id").alias("t"), F.spark_partition_id().alias("part"))
+    found = latest_copies(rows, "key", ["t"])
+    assert _rows(found) == _rows(latest_per_key(rows, ["key"], ["t"]))
+    stayed = found.where((F.col("t") % 100 < 98) & (F.col("t") >= 7))
+    assert stayed.count() == 3913 and stayed.where(F.spark_partition_id() != F.col("part")).isEmpty()
+
+
+def test_few_ids_reach_every_task_whatever_their_size_in_files(spark, monkeypatch):
+    ids = tables.store(spark.range(10).select(F.col("id").cast("string").alias("user_id")), "ids")
+    rows = tables.store(spark.range(100).select(F.col("id").cast("string").alias("user_id")), "rows")
+    monkeypatch.setattr("podlens.operators.core.FEW_IDS", 9)
+    assert broadcast_few(ids) is ids
+    monkeypatch.undo()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows.join(broadcast_few(ids), "user_id", "left_anti")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
