@@ -86,18 +86,25 @@ def merge_events(staged: DataFrame, episodes: DataFrame, root: str, changed: Dat
             return days, None
         held = day_tables.read(spark, root, days)
         rows = fresh if held is None else fresh.unionByName(
-            held.select(EVENT_COLUMNS).join(fresh.select("event_id"), "event_id", "left_anti"))
+            held.select(EVENT_COLUMNS).join(replaced, "event_id", "left_anti"))
         day_tables.replace_days(wh.build_fact_rows(rows, episodes).withColumn(DAY, day_of("event_timestamp")), days, root)
         return days, held
     finally:
         new.unpersist()
+        if known is not None:
+            known.unpersist()
 
 
 def count_changes(before: DataFrame | None, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row: how many keys are ``inserted``, ``updated`` in any column, or ``unchanged``."""
-    rows = after.select(*keys, F.struct(*columns).alias("__new"))
+    """One row: how many keys are ``inserted``, ``updated`` in any column, or ``unchanged``.
+
+    Rows are compared by 128 bits of hashes, so only these are shuffled with the keys.
+    """
+    values = [*columns, *(F.isnull(c) for c in columns)]  # a hash passes over NULLs
+    row = F.struct(*(F.xxhash64(F.lit(part), *values) for part in (1, 2)))
+    rows = after.select(*keys, row.alias("__new"))
     old = rows.select(*keys, F.col("__new").alias("__old")).limit(0) if before is None else before.select(
-        *keys, F.struct(*columns).alias("__old"))
+        *keys, row.alias("__old"))
     pairs = rows.join(old.withColumn("__known", F.lit(True)), list(keys), "left")
     same = F.col("__new").eqNullSafe(F.col("__old"))
     return pairs.agg(F.count_if(F.col("__known").isNull()).alias("inserted"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from podlens.jobs import AS_OF, refresh
 from podlens.operators import day_tables, tables
+from podlens.plans import refresh as rf
 from podlens.plans import reports as rp
 from podlens.plans import warehouse as wh
 from podlens.sources.tables import SCHEMAS
@@ -122,3 +123,15 @@ def test_only_touched_days_are_written_and_followed(spark, tmp_path):
     assert before.count() == 4 and day_tables.count_rows(spark, table) == 4
     day_tables.replace_days(rows().limit(0), ["2024-01-01", "2024-01-03", "none"], table)
     assert len(day_tables.follow(spark, table, sums, total)) == 3 and day_tables.read(spark, sums) is None
+
+
+def test_changes_are_counted_from_keys_and_hashes(spark):
+    def stored(*rows):
+        return tables.store(spark.createDataFrame(rows, "id int, a string, b string, c double"), "compared")
+
+    before = stored((1, "x", None, 0.5), (2, "x", None, 0.5), (3, "ab", "c", None), (4, None, None, None))
+    after = stored((1, "x", None, 0.5), (2, None, "x", 0.5), (3, "a", "bc", None), (4, None, None, None), (5, "x", "y", 1.0))
+    counted = rf.count_changes(before, after, ["id"], ["a", "b", "c"])
+    assert tuple(counted.first()) == (1, 2, 2)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and "struct(a" not in plan.replace("named_struct(a", "struct(a")
