@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podlens.operators import tables
+from podlens.operators.core import broadcast_few
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,10 @@ REPORT = "table_name string, rows_before bigint, rows_deleted bigint, rows_anony
 
 
 def _marked(rows: DataFrame, users: Sequence[str | Column], requested: DataFrame) -> DataFrame:
-    """Rows with ``__erase``: whether one of the columns names a requested user."""
+    """Rows with ``__erase``: whether one of the columns names a user of ``requested``, which has each once."""
     found = F.lit(False)
     for i, user in enumerate(users):
-        ids = requested.select(F.col("user_id").alias(f"__user_{i}")).distinct()
+        ids = requested.select(F.col("user_id").alias(f"__user_{i}"))
         rows = rows.join(ids, (F.col(user) if isinstance(user, str) else user) == F.col(f"__user_{i}"), "left")
         found = found | F.col(f"__user_{i}").isNotNull()
     return rows.withColumn("__erase", found)
@@ -49,6 +50,7 @@ def erase_users(stored: Sequence[ErasedTable], requested: DataFrame) -> DataFram
     Ids match exactly.  Rows without a user stay.
     """
     spark, report = requested.sparkSession, []
+    requested = broadcast_few(tables.store(requested.select("user_id").distinct(), "erasure_requests"))
     for table in stored:
         rows = tables.read_latest(spark, table.root)
         before, marked = rows.count(), _marked(rows, table.users, requested)
