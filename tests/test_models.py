@@ -216,3 +216,20 @@ def test_equal_users_need_no_second_centre(spark):
     assert len(model.clusterCenters()) >= 1 and inertia == pytest.approx(0, abs=1e-9)
     assert {r.segment for r in model.transform(data).collect()} == {0}
     data.unpersist()
+
+
+def test_user_features_copy_no_rows_to_count_values(spark):
+    """Made-up listening of one user: 4 hours tie for the three peaks, and one event has no platform."""
+    at = ["2024-01-01 20:00", "2024-01-01 09:00", "2024-01-02 02:00", "2024-01-06 01:00", "2024-01-06 01:30"]
+    events = spark.createDataFrame([("u", f"e{i % 3}", None if i == 0 else f"p{i % 2}", t, 50.0) for i, t in enumerate(at)],
+                                   "user_id string, episode_id string, platform string, t string, completion_percentage double") \
+        .withColumn("event_timestamp", F.to_timestamp("t"))
+    episodes = spark.createDataFrame([("e0", 1200, "a", "News"), ("e1", 1200, "b", "News")],
+                                     "episode_id string, duration_seconds bigint, podcast_id string, category string")
+    feats = ft.user_feature_table(events, episodes, "2024-02-01")
+    assert "Expand" not in feats._jdf.queryExecution().toString()
+    row = feats.first()
+    assert (row.morning_listening, row.evening_listening, row.primary_platform_loyalty) == (1.0, 0.0, 0.5)
+    assert row.platform_diversity == pytest.approx(2 / 3) and row.listening_frequency == pytest.approx(3 / 90)
+    assert (row.content_diversity, row.episode_exploration, row.genre_diversity) == pytest.approx((2 / 5, 3 / 5, 1 / 10))
+    assert row.weekend_listening == pytest.approx(2 / 5) and row.duration_consistency == pytest.approx(0.5)
