@@ -218,6 +218,13 @@ def test_equal_users_need_no_second_centre(spark):
     data.unpersist()
 
 
+def test_users_vectors_reach_python_in_arrays(spark):
+    feats = _planted(spark, n_per=400)
+    blocks = sg._user_blocks(sg.assemble(feats.coalesce(1))).collect()
+    assert max(map(len, blocks)) <= sg.BLOCK and len(blocks) < 5
+    assert sorted(tuple(user) for block in blocks for user in block.tolist()) == sorted(tuple(r)[1:] for r in feats.collect())
+
+
 def test_user_features_copy_no_rows_to_count_values(spark):
     """Made-up listening of one user: 4 hours tie for the three peaks, and one event has no platform."""
     at = ["2024-01-01 20:00", "2024-01-01 09:00", "2024-01-02 02:00", "2024-01-06 01:00", "2024-01-06 01:30"]
