@@ -48,11 +48,19 @@ def read(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> D
     return rows.drop("write").withColumn(DAY, F.col(DAY).cast("string"))
 
 
-def replace_days(rows: DataFrame, days: Iterable[str], root: str) -> None:
-    """Let ``rows``, which have their ``day``, take the place of all rows that the given days hold."""
+def replace_days(rows: DataFrame, days: Iterable[str], root: str,
+                 finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Let ``rows``, which have their ``day``, take the place of all rows that the given days hold.
+
+    ``finish`` adds columns that follow from the row itself, and need not be
+    shuffled with it.  A day may be written many times, so its files are
+    compressed more than Spark does by default.
+    """
     spark, name = rows.sparkSession, f"w{uuid.uuid4().hex}"
     folder = f"{root}/rows/write={name}"
-    rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder)
+    rows = rows.hint("rebalance", DAY)
+    rows = rows if finish is None else finish(rows)
+    rows.write.partitionBy(DAY).parquet(folder, compression="zstd")
     written = spark.read.schema(rows.schema).parquet(folder).groupBy(DAY).count().collect()
     gone = set(days)
     index = [(day, *held) for day, held in _index(spark, root).items() if day not in gone]

@@ -58,6 +58,12 @@ def changed_episodes(before: DataFrame | None, after: DataFrame) -> DataFrame |
         ~F.col("__new").eqNullSafe(F.col("__old"))).select("episode_id")
 
 
+def _finished(joined: DataFrame) -> DataFrame:
+    """Fact rows, with their day, of events that were shuffled without what follows from them."""
+    rows = joined.withColumn("completion_fraction", wh.completion_fraction())
+    return wh.score_events(rows).withColumn(DAY, day_of("event_timestamp"))
+
+
 def merge_events(staged: DataFrame, episodes: DataFrame, root: str, changed: DataFrame | None = None) -> tuple[list[str], DataFrame | None]:
     """Merge staged events into the fact below ``root``.
 
@@ -87,7 +93,8 @@ def merge_events(staged: DataFrame, episodes: DataFrame, root: str, changed: Dat
         held = day_tables.read(spark, root, days)
         rows = fresh if held is None else fresh.unionByName(
             held.select(EVENT_COLUMNS).join(replaced, "event_id", "left_anti"))
-        day_tables.replace_days(wh.build_fact_rows(rows, episodes).withColumn(DAY, day_of("event_timestamp")), days, root)
+        joined = wh.join_episodes(rows.drop("completion_fraction"), episodes)
+        day_tables.replace_days(joined.withColumn(DAY, day_of("event_timestamp")), days, root, _finished)
         return days, held
     finally:
         new.unpersist()

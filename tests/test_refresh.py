@@ -135,3 +135,14 @@ def test_changes_are_counted_from_keys_and_hashes(spark):
     assert tuple(counted.first()) == (1, 2, 2)
     plan = counted._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" in plan and "struct(a" not in plan.replace("named_struct(a", "struct(a")
+
+
+def test_events_are_shuffled_by_day_without_what_follows_from_them(spark, tmp_path, monkeypatch):
+    sent, one = [], day_tables.replace_days
+    monkeypatch.setattr(day_tables, "replace_days", lambda rows, *a: sent.extend(rows.columns) or one(rows, *a))
+    events = wh.stage_events(_table(spark, "listening_events", [_event(1, "a", 0), _event(1, "b", None, done=None)]))
+    episodes = spark.createDataFrame([("e1", "k1", "p1", 600)], "episode_id string, episode_key string, podcast_id string, duration_seconds bigint")
+    rf.merge_events(events, episodes, f"{tmp_path}/fact")
+    assert not {"completion_fraction", "platform_weight", "engagement_score"} & set(sent)
+    stored = day_tables.read(spark, f"{tmp_path}/fact").select(*wh.FACT_COLUMNS)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, wh.build_fact_rows(events, episodes).collect()))
