@@ -12,6 +12,7 @@ from podlens.models import features as ft
 from podlens.models import forecast as fc
 from podlens.models import recommend as rc
 from podlens.models import segmentation as sg
+from podlens.operators.incremental import distinct_rows
 
 
 def test_dense_index_is_zero_based_byte_order(spark):
@@ -240,3 +241,13 @@ def test_user_features_copy_no_rows_to_count_values(spark):
     assert row.platform_diversity == pytest.approx(2 / 3) and row.listening_frequency == pytest.approx(3 / 90)
     assert (row.content_diversity, row.episode_exploration, row.genre_diversity) == pytest.approx((2 / 5, 3 / 5, 1 / 10))
     assert row.weekend_listening == pytest.approx(2 / 5) and row.duration_consistency == pytest.approx(0.5)
+
+
+def test_only_repeated_listens_are_compared_whole(spark):
+    """Made-up listens: exact copies count once, also those without a platform."""
+    listens = [("u", "e", p, "2024-01-01", 50.0) for p in ("ios", None, None, "web")] + [("v", "e", "ios", "2024-01-01", 0.0)]
+    events = spark.createDataFrame(listens, "user_id string, episode_id string, platform string, event_timestamp string, "
+                                            "completion_percentage double")
+    rows = rc.interaction_matrix(events, spark.createDataFrame([("e", "p")], "episode_id string, podcast_id string"))
+    assert sorted(str(r.platform) for r in rows.collect()) == ["None", "ios", "web"]
+    assert "LeftAnti" in distinct_rows(events)._jdf.queryExecution().optimizedPlan().toString()
