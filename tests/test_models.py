@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -243,6 +244,16 @@ def test_user_features_copy_no_rows_to_count_values(spark):
     assert row.weekend_listening == pytest.approx(2 / 5) and row.duration_consistency == pytest.approx(0.5)
 
 
+def test_all_targets_are_trained_at_once(spark, monkeypatch):
+    """Each training waits for the others to start."""
+    rnd = random.Random(3)
+    columns = [*ft.TRAINING_FEATURES, *ft.TARGETS]
+    train = spark.createDataFrame([(f"e{i}", *[rnd.random() for _ in columns]) for i in range(60)], ["episode_id", *columns])
+    together, one = threading.Barrier(len(ft.TARGETS), timeout=30), fc.GBTRegressor.fit
+    monkeypatch.setattr(fc.GBTRegressor, "fit", lambda self, data: together.wait() >= 0 and one(self, data))
+    assert list(fc.fit_performance(train, iterations=1).models) == list(ft.TARGETS)
+
+
 def test_only_repeated_listens_are_compared_whole(spark):
     """Made-up listens: exact copies count once, also those without a platform."""
     listens = [("u", "e", p, "2024-01-01", 50.0) for p in ("ios", None, None, "web")] + [("v", "e", "ios", "2024-01-01", 0.0)]
