@@ -244,6 +244,14 @@ def test_user_features_copy_no_rows_to_count_values(spark):
     assert row.weekend_listening == pytest.approx(2 / 5) and row.duration_consistency == pytest.approx(0.5)
 
 
+def test_segment_profiles_are_computed_once(spark, monkeypatch):
+    feats = _planted(spark)
+    monkeypatch.setattr(jobs_ml, "_fitted", lambda *a: (feats, sg.fit_segments(feats, k=3, restarts=2)))
+    *_, profiles = jobs_ml._named(spark, "")
+    assert sorted(r.users for r in profiles.collect()) == [20, 20, 20]
+    assert "Join" not in profiles._jdf.queryExecution().toString()
+
+
 def test_all_targets_are_trained_at_once(spark, monkeypatch):
     """Each training waits for the others to start."""
     rnd = random.Random(3)
