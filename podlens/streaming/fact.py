@@ -50,8 +50,8 @@ def fact_rows(decoded: DataFrame, episodes: DataFrame) -> DataFrame:
     """Fact rows of the valid messages, one for each event, with the message that each came from."""
     valid = decoded.where("is_valid").drop("value", "is_valid")
     latest = latest_per_key(valid, ["event_id"], ORDER)
-    rows = wh.build_fact_rows(wh.stage_events(latest, start="0001-01-01"), episodes)
-    return rows.join(latest.select("event_id", *MESSAGE_ID), "event_id").select(*wh.FACT_COLUMNS, *MESSAGE_ID)
+    staged = wh.stage_events(latest, start="0001-01-01", more=MESSAGE_ID)
+    return wh.score_events(wh.join_episodes(staged, episodes), more=MESSAGE_ID)
 
 
 def _changes_path(spark: SparkSession, root: str) -> str:

@@ -53,3 +53,9 @@ def test_a_repeated_micro_batch_changes_nothing(spark, tmp_path):
         query.awaitTermination()
     assert fact.read_fact(spark, root).agg(F.count("*"), F.count_distinct("event_id")).first() == (20, 20)
     assert fact.read_quarantine(spark, root).count() == 5
+
+
+def test_messages_of_an_event_are_compared_once(spark, tmp_path):
+    _write(str(tmp_path), 0, made_up_messages())
+    rows = fact.fact_rows(fact.decode_messages(spark.read.parquet(str(tmp_path))), spark.createDataFrame([], EPISODES))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [event_id") == 1
